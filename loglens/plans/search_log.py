@@ -10,13 +10,16 @@ shuffle (the de-duplication of lines delivered twice).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import (DIGITS, drop_trailing_cr, field, parse_int32,
                                        split_keep_empty, strip_brackets, whitespace_tokens)
-from loglens.operators import indexing, ranking
-from loglens.sources.files import read_table, write_parquet
+from loglens.functions import udfs
+from loglens.operators import extensions, indexing, ranking, sampling
+from loglens.sources.files import read_table, write_bounded_files, write_parquet
 from loglens.workspace import new_run_dir
 
 STAGE_COLUMNS = ["src_file", "line_no", "f0", "f1", "f2", "f3", "f4", "f5"]
@@ -167,6 +170,104 @@ def query_log_hot_users(spark: SparkSession, data_dir: str, min_share_pct: int =
     return ranked.select("userid", "n", (F.col("n") / total).cast("double").alias("share"), "rank")
 
 
+def query_log_daily_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users (HyperLogLog++, relative standard deviation
+    ``rsd``) and exact clean-row count per log day.  The default ``rsd`` keeps
+    the estimate well inside 5% of the exact count."""
+    c = clean_log(spark, data_dir).withColumn("day", log_day())
+    return c.groupBy("day").agg(F.approx_count_distinct("userid", rsd).cast("long").alias("users_approx"),
+                                F.count(F.lit(1)).alias("rows_exact"))
+
+
+def query_log_partitioned_write(spark: SparkSession, data_dir: str, files_per_day: int = 4,
+                                out_dir: str | None = None) -> DataFrame:
+    """Write the clean log partitioned by day, at most ``files_per_day`` files per
+    day, then read the folder back and report rows and data files per day."""
+    out = out_dir or new_run_dir(spark, "query_log_by_day")
+    c = clean_log(spark, data_dir).withColumn("day", log_day())
+    write_bounded_files(c, out, "day", files_per_day, mode="overwrite")
+    back = spark.read.parquet(out)
+    return (back.select(F.col("day").cast("date").alias("day"), F.col("_metadata.file_path").alias("file"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("file").cast("int").alias("files")))
+
+
+def query_word_udf_stats(spark: SparkSession, data_dir: str, salt_buckets: int = 16) -> DataFrame:
+    """Per distinct query word: its row count through the registered row-count
+    aggregate, its length and whether it is all digits through the registered
+    scalar functions, queried in SQL over a named view.
+
+    The aggregate runs per (word, salt) and the partial counts are summed, so
+    a very frequent word is split over ``salt_buckets`` groups.
+    """
+    udfs.register_scalar_functions(spark)
+    udfs.register_row_count(spark)
+    view = f"clean_log_{uuid.uuid4().hex[:8]}"
+    clean_log(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(f"""
+        WITH partial AS (
+          SELECT word, row_count(word) AS n
+          FROM {view}
+          GROUP BY word, pmod(xxhash64(src_file, line_no), {int(salt_buckets)}))
+        SELECT word, CAST(sum(n) AS BIGINT) AS n, str_len(word) AS len, is_number(word) AS is_number
+        FROM partial GROUP BY word""")
+
+
+SAMPLE_COLUMNS = ["src_file", "line_no", "userid", "word", "ranking", "searchindex", "url"]
+
+
+def query_log_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Repeatable Bernoulli sample of clean lines, decided by (seed, src_file, line_no)."""
+    c = clean_log(spark, data_dir)
+    return sampling.bernoulli_by_key(c, fraction, seed, ["src_file", "line_no"]).select(*SAMPLE_COLUMNS)
+
+
+def query_log_random_split(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.8, 0.2),
+                           seed: int = 42) -> DataFrame:
+    """Assign every clean line to one part by normalised weights, repeatably."""
+    c = clean_log(spark, data_dir)
+    return c.select("src_file", "line_no", sampling.split_parts(weights, seed, ["src_file", "line_no"]).alias("part"))
+
+
+def query_host_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per url host (text before the first '/'), also with thousands separators."""
+    c = clean_log(spark, data_dir).select(F.substring_index("url", "/", 1).alias("host"))
+    counts = c.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("host", "n", F.format_number("n", 0).alias("n_text"))
+
+
+def user_query_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: the sorted distinct query words, their number and the first one.
+
+    Pairs are de-duplicated on (userid, word) first, which spreads a dominant
+    user over many tasks; each user's list then holds distinct words only.
+    """
+    pairs = clean_log(spark, data_dir).select("userid", "word").distinct()
+    sets = pairs.groupBy("userid").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    return sets.select("userid", "words", F.size("words").alias("n_words"), F.get("words", 0).alias("first_word"))
+
+
+def user_search_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed fold per user: searches, best ranking, largest and mean search index.
+    All four are mergeable, so Spark combines them map-side before the shuffle."""
+    c = clean_log(spark, data_dir)
+    return c.groupBy("userid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ranking").alias("min_ranking"),
+        F.max("searchindex").alias("max_searchindex"), F.avg("searchindex").cast("double").alias("mean_searchindex"))
+
+
+def query_token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table function over the clean log: one row per query token with its 0-based position."""
+    c = clean_log(spark, data_dir).select("src_file", "line_no", query_tokens().alias("toks"))
+    return extensions.positions(c, "toks", "pos", "token", keep=["src_file", "line_no"])
+
+
+def pipe_query_lines(spark: SparkSession, data_dir: str,
+                     command: tuple[str, ...] = extensions.DEFAULT_PIPE_COMMAND) -> DataFrame:
+    """Every raw log line passed through an external line-by-line command."""
+    return extensions.pipe_lines(read_table(spark, data_dir, "query_log_raw"), "line", command, "value")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw table that state what the jobs above return;
 # the tests compare each job with its statement.
@@ -239,7 +340,55 @@ SELECT userid, n, n / t AS share,
 FROM per_user, total WHERE n * 100 >= t
 """
 
+HOST_STATS_SQL = "WITH " + CLASSIFIED_LOG_CTE + """
+SELECT split_part(url, '/', 1) AS host, count(*) AS n, format('{:,}', count(*)) AS n_text
+FROM clean GROUP BY 1
+"""
+
+WORD_SETS_SQL = "WITH " + CLASSIFIED_LOG_CTE + """,
+sets AS (SELECT userid, list_sort(list(DISTINCT word)) AS words FROM clean GROUP BY userid)
+SELECT userid, words, CAST(len(words) AS INTEGER) AS n_words, words[1] AS first_word FROM sets
+"""
+
+USER_FOLD_SQL = "WITH " + CLASSIFIED_LOG_CTE + """
+SELECT userid, count(*) AS n, min(ranking) AS min_ranking, max(searchindex) AS max_searchindex,
+       avg(searchindex) AS mean_searchindex
+FROM clean GROUP BY userid
+"""
+
+TOKEN_POSITIONS_SQL = "WITH " + CLASSIFIED_LOG_CTE + r""",
+toks AS (
+  SELECT src_file, line_no,
+         list_filter(regexp_split_to_array(
+           regexp_replace(regexp_replace(word, '^\[', ''), '\]$', ''), '\s+'), lambda t: t <> '') AS t
+  FROM clean),
+idx AS (SELECT src_file, line_no, t, unnest(generate_series(1, len(t))) AS i FROM toks)
+SELECT src_file, line_no, CAST(i - 1 AS INTEGER) AS pos, t[i] AS token FROM idx
+"""
+
+WORD_UDF_STATS_SQL = "WITH " + CLASSIFIED_LOG_CTE + """
+SELECT word, count(*) AS n, CAST(length(word) AS INTEGER) AS len,
+       regexp_full_match(word, '[0-9]+') AS is_number
+FROM clean GROUP BY word
+"""
+
+PIPE_LINES_SQL = """
+SELECT translate(line, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS value
+FROM query_log_raw
+"""
+
+DAILY_ROWS_SQL = "WITH " + CLASSIFIED_LOG_CTE + r"""
+SELECT CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day, count(*) AS n
+FROM clean GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "query_host_stats": HOST_STATS_SQL,
+    "user_query_word_sets": WORD_SETS_SQL,
+    "user_search_fold": USER_FOLD_SQL,
+    "query_token_positions": TOKEN_POSITIONS_SQL,
+    "query_word_udf_stats": WORD_UDF_STATS_SQL,
+    "pipe_query_lines": PIPE_LINES_SQL,
     "query_log_stage": STAGE_SQL,
     "query_log_clean": CLEAN_SQL,
     "query_log_rejects": REJECTS_SQL,
