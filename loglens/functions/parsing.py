@@ -49,7 +49,7 @@ def parse_decimal_2(c: Column | str, precision: int = 18) -> Column:
 def parse_ymd_date(c: Column | str) -> Column:
     """A ``year-month-day`` date with 1- or 2-digit month and day, else null."""
     c = col_of(c)
-    return F.when(c.rlike(YMD_DATE), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(YMD_DATE), F.try_to_date(c, "yyyy-M-d"))
 
 
 def field(arr: Column | str, index: int) -> Column:

@@ -98,7 +98,7 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_day(src_file: Column | str = "src_file") -> Column:
     """The day in the log file's folder name (``qlog/YYYY-MM-DD/...``) as a date."""
     c = F.col(src_file) if isinstance(src_file, str) else src_file
-    return F.try_to_date(F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def query_tokens(word: Column | str = "word") -> Column:
