@@ -197,3 +197,23 @@ REFERENCE_SQL = {
         SELECT row_number() OVER (ORDER BY first DESC, second DESC, line) AS pos, line, first, second
         FROM v WHERE first IS NOT NULL AND second IS NOT NULL""",
 }
+
+# the jobs of this module, in the order a reader meets them
+JOBS = [
+    "exact_median_numbers",
+    "kth_smallest_number",
+    "number_bucket_histogram",
+    "cumulative_bucket_counts",
+    "top_five_numbers",
+    "bottom_n_numbers",
+    "number_global_stats",
+    "number_global_fold",
+    "approx_distinct_numbers",
+    "distinct_numbers",
+    "number_row_index",
+    "number_unique_id",
+    "number_count_approx",
+    "number_sample_exact",
+    "zip_sorted_numbers",
+    "secondary_sort_pairs",
+]

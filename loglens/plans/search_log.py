@@ -396,3 +396,23 @@ REFERENCE_SQL = {
     "query_word_frequency_ranking": WORD_FREQUENCY_SQL,
     "query_log_hot_users": HOT_USERS_SQL,
 }
+
+# the jobs of this module, in the order a reader meets them
+JOBS = [
+    "query_log_stage",
+    "query_log_clean",
+    "query_log_rejects",
+    "top_words_per_search_index",
+    "query_word_frequency_ranking",
+    "query_log_hot_users",
+    "query_log_daily_users_approx",
+    "query_log_partitioned_write",
+    "query_word_udf_stats",
+    "query_log_sample",
+    "query_log_random_split",
+    "query_host_stats",
+    "user_query_word_sets",
+    "user_search_fold",
+    "query_token_positions",
+    "pipe_query_lines",
+]
