@@ -7,14 +7,16 @@ import pkgutil
 import pytest
 
 import loglens.plans
+import loglens.streaming
 from tests.oracle import assert_same, duck
 
 
 def _cases():
-    for info in pkgutil.iter_modules(loglens.plans.__path__):
-        mod = importlib.import_module(f"loglens.plans.{info.name}")
-        for job, sql in getattr(mod, "REFERENCE_SQL", {}).items():
-            yield pytest.param(mod, job, sql, id=f"{info.name}.{job}")
+    for pkg in (loglens.plans, loglens.streaming):
+        for info in pkgutil.iter_modules(pkg.__path__):
+            mod = importlib.import_module(f"{pkg.__name__}.{info.name}")
+            for job, sql in getattr(mod, "REFERENCE_SQL", {}).items():
+                yield pytest.param(mod, job, sql, id=f"{info.name}.{job}")
 
 
 @pytest.fixture(scope="module")
