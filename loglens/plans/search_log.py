@@ -56,7 +56,17 @@ def stage(raw: DataFrame) -> DataFrame:
 def classify(raw: DataFrame) -> DataFrame:
     """Every distinct line with its clean columns and a ``reason`` that is null for
     clean rows, else ``too_few_fields`` or ``bad_pair``."""
-    s = split_lines(raw)
+    return classify_split(split_lines(raw))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the tab-separated ``fields`` of ``line`` without de-duplicating, for
+    inputs that already hold each line once (such as one arriving log file)."""
+    return lines.withColumn("fields", split_keep_empty(drop_trailing_cr(F.col("line")), "\t"))
+
+
+def classify_split(s: DataFrame) -> DataFrame:
+    """Classify rows that carry ``src_file, line_no, line, fields``."""
     fields = F.col("fields")
     f = [field(fields, i) for i in range(5)]
     f5 = _sixth(fields)
@@ -81,6 +91,13 @@ def classify(raw: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
+def top_words(clean_rows: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` words per search index of clean rows, ties to the smaller word."""
+    counts = clean_rows.groupBy("searchindex", "word").agg(F.count(F.lit(1)).alias("n"))
+    top = ranking.top_n_per_group(counts, ["searchindex"], [F.col("n").desc(), F.col("word").asc()], n)
+    return top.select("searchindex", "rank", "word", "n")
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """The typed clean log: one row per clean distinct line."""
     return classify(raw).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
@@ -144,9 +161,7 @@ def query_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_per_search_index(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """For each search index, its ``n`` most frequent query words (ties to the
     smaller word), with their count and rank."""
-    counts = clean_log(spark, data_dir).groupBy("searchindex", "word").agg(F.count(F.lit(1)).alias("n"))
-    top = ranking.top_n_per_group(counts, ["searchindex"], [F.col("n").desc(), F.col("word").asc()], n)
-    return top.select("searchindex", "rank", "word", "n")
+    return top_words(clean_log(spark, data_dir), n)
 
 
 def query_word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
