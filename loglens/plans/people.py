@@ -145,31 +145,30 @@ def all_names_union(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ["people", "scores"], "side")
 
 
-def _summarize_name(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """User function over one name's aligned people and score summaries."""
-    name = left["name"].iloc[0] if len(left) else right["name"].iloc[0]
-    n_people = int(left["n"].sum()) if len(left) else 0
-    n_scores = int(right["n"].sum()) if len(right) else 0
-    best = right["best"].dropna()
-    ages = int(left["age_n"].sum()) if len(left) else 0
-    mean_age = float(left["age_sum"].sum()) / ages if ages else None
-    return pd.DataFrame({"name": [name], "n_people": [n_people], "n_scores": [n_scores],
-                         "best_score": [int(best.max()) if len(best) else None], "mean_age": [mean_age]}) \
-        .astype({"best_score": "Int32"})
+def summarize_names(aligned: pd.DataFrame) -> pd.DataFrame:
+    """User function over aligned per-name people (``l_``) and score (``r_``)
+    partials: row counts per side, best score and mean age."""
+    n_people = aligned["l_n"].fillna(0).astype("int64")
+    n_scores = aligned["r_n"].fillna(0).astype("int64")
+    age_n = aligned["l_age_n"].fillna(0)
+    mean_age = (aligned["l_age_sum"] / age_n.where(age_n > 0)).astype("float64")
+    return pd.DataFrame({"name": aligned["name"], "n_people": n_people, "n_scores": n_scores,
+                         "best_score": aligned["r_best"].astype("Int32"), "mean_age": mean_age})
 
 
 def people_scores_cogroup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per name from a user function over both sides' rows.
 
     Each side is first reduced to one partial row per name inside the JVM
-    (map-side combined), so the Python function sees two tiny frames per name
-    however many rows a name has.
+    (map-side combined, so a frequent name costs one row per task); the sides
+    are aligned by name and the Python function runs once per Arrow batch of
+    aligned names, not once per name.
     """
     p = people(spark, data_dir).groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("age").cast("double").alias("age_sum"), F.count("age").alias("age_n"))
     s = scores(spark, data_dir).groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("best"))
     schema = "name string, n_people long, n_scores long, best_score int, mean_age double"
-    return extensions.cogroup_apply(p, s, "name", _summarize_name, schema)
+    return extensions.aligned_apply(p, s, "name", summarize_names, schema)
 
 
 REFERENCE_SQL = {
