@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.parsing import MINUS_DIGITS, parse_int32, parse_int32_trimmed
+from loglens.functions.parsing import MINUS_DIGITS, parse_int32, parse_int32_trimmed, parse_once
 from loglens.operators import indexing, order_stats, ranking, sampling
 from loglens.sources.files import read_table, write_lines
 from loglens.workspace import new_run_dir
@@ -18,7 +18,8 @@ from loglens.workspace import new_run_dir
 
 def parse_numbers(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Each line with its ``value`` (bigint), null for invalid lines."""
-    return lines.select(F.col(line_col).alias("line"), parse_int32_trimmed(line_col).cast("long").alias("value"))
+    return parse_once(lines.select(F.col(line_col).alias("line"),
+                                   parse_int32_trimmed(line_col).cast("long").alias("value")))
 
 
 def valid_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +131,9 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     pieces = F.split(F.col("line"), " ", -1)
     first = parse_int32(F.get(pieces, 0), MINUS_DIGITS)
     second = parse_int32(F.get(pieces, 1), MINUS_DIGITS)
-    return (lines.where(F.size(pieces) == 2)
-            .select("line", first.alias("first"), second.alias("second"))
-            .where(F.col("first").isNotNull() & F.col("second").isNotNull()))
+    parsed = parse_once(lines.select("line", F.when(F.size(pieces) == 2, first).alias("first"),
+                                     F.when(F.size(pieces) == 2, second).alias("second")))
+    return parsed.where(F.col("first").isNotNull() & F.col("second").isNotNull())
 
 
 def secondary_sort_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.parsing import (DIGITS, drop_trailing_cr, field, parse_int32,
+from loglens.functions.parsing import (DIGITS, drop_trailing_cr, field, parse_int32, parse_once,
                                        split_keep_empty, strip_brackets, whitespace_tokens)
 from loglens.functions import udfs
 from loglens.operators import extensions, indexing, ranking, sampling
@@ -80,7 +80,7 @@ def classify_split(s: DataFrame) -> DataFrame:
     enough = F.size(fields) >= 5
     reason = (F.when(~enough, F.lit("too_few_fields"))
               .when(ranking_v.isNull() | index_v.isNull(), F.lit("bad_pair")))
-    return s.select(
+    out = s.select(
         "src_file", "line_no", "line",
         F.when(enough, f[0]).alias("createtime"),
         F.when(enough, f[1]).alias("userid"),
@@ -89,6 +89,7 @@ def classify_split(s: DataFrame) -> DataFrame:
         F.when(enough, index_v).alias("searchindex"),
         F.when(enough, url).alias("url"),
         reason.alias("reason"))
+    return parse_once(out)
 
 
 def top_words(clean_rows: DataFrame, n: int = 3) -> DataFrame:
