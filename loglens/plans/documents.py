@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import text
-from loglens.sources.files import read_table, write_lines
+from loglens.sources.files import read_table, write_lines, write_parquet
 from loglens.workspace import new_run_dir
 
 
 def inverted_index_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per whitespace token, the sorted distinct documents containing it; the
-    index is also written as ``word<TAB>doc1 doc2 ...`` text lines."""
+    index is also written as ``word<TAB>doc1 doc2 ...`` text lines.
+
+    The index is computed once and stored as Parquet; the text lines and the
+    returned table are both read from that copy.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     index = text.inverted_index(docs, "doc_id", "text").select("word", "docs", F.size("docs").cast("long").alias("n_docs"))
     out = out_dir or new_run_dir(spark, "inverted_index")
-    write_lines(text.index_lines(index), out, mode="overwrite")
-    return index
+    write_parquet(index, f"{out}/index", mode="overwrite")
+    stored = spark.read.parquet(f"{out}/index")
+    write_lines(text.index_lines(stored), f"{out}/lines", mode="overwrite")
+    return stored
 
 
 REFERENCE_SQL = {
