@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import text
+from loglens.operators import ranking, text
 from loglens.sources.files import read_table, write_lines, write_parquet
 from loglens.workspace import new_run_dir
 
@@ -26,7 +26,32 @@ def inverted_index_documents(spark: SparkSession, data_dir: str, out_dir: str |
     return stored
 
 
+def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every whitespace token over all document texts."""
+    docs = read_table(spark, data_dir, "documents").select("text")
+    return text.word_counts(docs, "text", r"\s+")
+
+
+def document_top_words_per_source(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` most frequent whitespace tokens of each document source, ties to
+    the smaller token, with their count and rank."""
+    docs = read_table(spark, data_dir, "documents").select("source", "text")
+    counts = text.word_counts(docs, "text", r"\s+", keys=("source",))
+    top = ranking.top_n_per_group(counts, ["source"], [F.col("n").desc(), F.col("word").asc()], n)
+    return top.select("source", "word", "n", "rank")
+
+
+DOCUMENT_TOKENS_CTE = r"""
+toks AS (SELECT source, unnest(list_filter(regexp_split_to_array(text, '\s+'), lambda w: w <> '')) AS word
+         FROM documents)
+"""
+
 REFERENCE_SQL = {
+    "document_word_count": "WITH " + DOCUMENT_TOKENS_CTE + "SELECT word, count(*) AS n FROM toks GROUP BY word",
+    "document_top_words_per_source": "WITH " + DOCUMENT_TOKENS_CTE + """,
+        c AS (SELECT source, word, count(*) AS n FROM toks GROUP BY 1, 2),
+        r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY n DESC, word) AS rank FROM c)
+        SELECT source, word, n, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 3""",
     "inverted_index_documents": r"""
         WITH t AS (SELECT doc_id, unnest(list_filter(regexp_split_to_array(text, '\s+'), lambda w: w <> '')) AS word
                    FROM documents),
@@ -36,4 +61,6 @@ REFERENCE_SQL = {
 
 JOBS = [
     "inverted_index_documents",
+    "document_word_count",
+    "document_top_words_per_source",
 ]
