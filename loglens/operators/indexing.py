@@ -9,7 +9,8 @@ built the distributed way instead:
 3. each partition computes local start positions (an exclusive running sum of
    counts) in one vectorized pass;
 4. the per-partition totals -- one row per partition, so a proven small
-   table -- are turned into offsets and broadcast back;
+   table, counted from the same range partitions -- are turned into offsets
+   and broadcast back;
 5. every collapsed row expands into its ``count`` consecutive indexes, in
    chunks that are shuffled before the final expansion, so a hot value is
    spread over many tasks.
@@ -64,7 +65,9 @@ def row_index(df: DataFrame, order: Sequence[Column | str], idx_col: str = "idx"
     schema = StructType(collapsed.schema.fields + [StructField(_LOCAL, LongType()), StructField(_PID, LongType())])
     local = ranged.mapInPandas(_local_starts, schema)
 
-    totals = local.groupBy(_PID).agg(F.sum(_N).alias("_ll_total"))
+    # per-partition totals straight from the range partitions (the exchange is
+    # reused), so the Python pass runs once
+    totals = ranged.groupBy(F.spark_partition_id().cast("long").alias(_PID)).agg(F.sum(_N).alias("_ll_total"))
     offsets = totals.select(
         _PID,
         F.coalesce(F.sum("_ll_total").over(

@@ -116,8 +116,9 @@ def zip_sorted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     The descending index of a value is ``n - 1 - ascending index``, so one
     distributed index serves both sides and the pairing is a single equi-join.
     """
-    asc = indexing.row_index(valid_numbers(spark, data_dir), [F.col("value")], "idx")
-    n = asc.agg(F.count(F.lit(1))).scalar()
+    values = valid_numbers(spark, data_dir)
+    asc = indexing.row_index(values, [F.col("value")], "idx")
+    n = values.agg(F.count(F.lit(1))).scalar()
     lo = asc.select(F.col("idx").alias("i"), F.col("value").alias("lo"))
     hi = asc.select((n - 1 - F.col("idx")).alias("i"), F.col("value").alias("hi"))
     return lo.join(hi, "i", "full_outer").select(

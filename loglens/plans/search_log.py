@@ -179,7 +179,8 @@ def query_log_hot_users(spark: SparkSession, data_dir: str, min_share_pct: int =
     their count, share and rank.  Partial aggregation keeps a dominant user cheap."""
     c = clean_log(spark, data_dir)
     per_user = c.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
-    total = c.agg(F.count(F.lit(1))).scalar()  # scalar subquery, evaluated once
+    # scalar subquery over the per-user counts, so the log is not parsed again
+    total = per_user.agg(F.sum("n")).scalar()
     hot = per_user.where(F.col("n") * 100 >= total * min_share_pct)
     # at most 100 / min_share_pct rows reach this window
     ranked = hot.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("userid"))))
