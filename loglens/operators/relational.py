@@ -28,6 +28,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def key_by(df: DataFrame, key: Column, key_col: str = "key", record_col: str = "record") -> DataFrame:
+    """Derive a key and keep the whole record beside it as a struct."""
+    return df.select(key.alias(key_col), F.struct(*df.columns).alias(record_col))
+
+
+def filter_map(df: DataFrame, accept: Column, *exprs: Column) -> DataFrame:
+    """Map the rows that ``accept`` keeps and drop the rest (one projection)."""
+    return df.where(accept).select(*exprs)
+
+
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     return left.join(right, on, "inner")
 

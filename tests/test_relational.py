@@ -82,3 +82,24 @@ def test_delimited_round_trip_keeps_padding(spark, tmp_dir):
     df.write.parquet(f"{tmp_dir}/people.parquet")
     got = sorted(r.label for r in people.people_teen_names(spark, tmp_dir).collect())
     assert got == ['Name: "Q', "Name: Ann "]
+
+
+def test_key_by_filter_map_and_partition_sink(spark, tmp_dir):
+    import os
+
+    from loglens.operators import extensions
+
+    df = spark.createDataFrame([(1, "a"), (2, "bb"), (3, "ccc")], "id int, s string")
+    keyed = relational.key_by(df, F.length("s"), "len").collect()
+    assert sorted((r.len, r.record.id) for r in keyed) == [(1, 1), (2, 2), (3, 3)]
+    assert sorted(r.x for r in relational.filter_map(df, F.col("id") > 1, (F.col("id") * 10).alias("x")).collect()) \
+        == [20, 30]
+
+    def open_writer(pid):
+        return open(os.path.join(tmp_dir, f"part-{pid}.txt"), "w")
+
+    extensions.partition_sink(df.repartition(2), open_writer,
+                              lambda w, rows: w.write("".join(f"{r.id}\n" for r in rows)), lambda w: w.close())
+    written = sorted(int(x) for f in os.listdir(tmp_dir) if f.startswith("part-")
+                     for x in open(os.path.join(tmp_dir, f)).read().split())
+    assert written == [1, 2, 3]

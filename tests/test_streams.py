@@ -89,3 +89,22 @@ def test_ad_blacklist(spark, tmp_dir):
         .write.parquet(os.path.join(data, "ad_blacklist.parquet"))
     got = sorted(r.line for r in ads.stream_ad_blacklist_filter(spark, data).collect())
     assert got == ["2 spark", "3 hive", "4", "5  hadoop"]
+
+
+def test_custom_state_matches_aggregation(spark, tmp_dir):
+    from loglens.functions.parsing import tokens
+    from loglens.streaming import sinks, sources, state
+
+    data = os.path.join(tmp_dir, "data")
+    run = os.path.join(tmp_dir, "run")
+    _write_socket(spark, data, [(_at(1), "words", "a b a"), (_at(2), "words", "b")])
+
+    def counts():
+        lines = sources.table_stream(spark, data, "socket_lines").where(F.col("channel") == "words")
+        toks = lines.select(F.explode(tokens("line", " ")).alias("word"))
+        out = state.update_state_by_key(toks, ["word"], state.running_count, "word string, n long", "n long")
+        return words.run_update_query(spark, out, ["word"], ["n"], run)
+
+    assert {r.word: r.n for r in counts().collect()} == {"a": 2, "b": 2}
+    _write_socket(spark, data, [(_at(50), "words", "a c")])
+    assert {r.word: r.n for r in counts().collect()} == {"a": 3, "b": 2, "c": 1}
