@@ -57,11 +57,23 @@ def random_split_by_key(df: DataFrame, weights: Sequence[float], seed: int,
     return [tagged.where(F.col("_ll_part") == i).drop("_ll_part") for i in range(len(weights))]
 
 
-def sample_exact(df: DataFrame, num: int, seed: int) -> DataFrame:
-    """Exactly ``min(num, count)`` distinct rows drawn uniformly without
-    replacement.  Each partition keeps its ``num`` smallest random keys
-    (``TakeOrderedAndProject``), so no task holds more than ``num`` rows."""
-    return df.withColumn("_ll_key", F.rand(seed)).orderBy("_ll_key").limit(num).drop("_ll_key")
+def sample_exact(df: DataFrame, num: int, seed: int, with_replacement: bool = False) -> DataFrame:
+    """Exactly ``num`` rows drawn uniformly (at most all rows without replacement).
+
+    Without replacement each partition keeps its ``num`` smallest random keys
+    (``TakeOrderedAndProject``), so no task holds more than ``num`` rows.  With
+    replacement ``num`` random positions in ``[0, n)`` are drawn as a
+    distributed range and equi-joined to the rows' positional index.
+    """
+    if not with_replacement:
+        return df.withColumn("_ll_key", F.rand(seed)).orderBy("_ll_key").limit(num).drop("_ll_key")
+    from loglens.operators.indexing import row_index
+
+    cols = df.columns
+    indexed = row_index(df, [F.col(c) for c in cols], "_ll_idx")
+    n = df.agg(F.count(F.lit(1))).scalar()
+    draws = df.sparkSession.range(num).select(F.floor(F.rand(seed) * n).cast("long").alias("_ll_idx"))
+    return draws.join(indexed, "_ll_idx").select(*cols)
 
 
 def estimate_counts(df: DataFrame, fraction: float, seed: int, groups: dict[str, Column],
@@ -87,6 +99,18 @@ def estimate_counts(df: DataFrame, fraction: float, seed: int, groups: dict[str,
                           F.greatest(est - half, F.lit(0.0)).alias("low"), (est + half).alias("high"))
 
 
+def estimate_value_counts(df: DataFrame, value_col: str, fraction: float, seed: int,
+                          z: float = 1.96) -> DataFrame:
+    """Per-value count estimates with bounds from a Bernoulli sample; values
+    absent from the sample get no row."""
+    f = float(fraction)
+    m = df.where(F.rand(seed) < F.lit(f)).groupBy(value_col).agg(F.count(F.lit(1)).cast("double").alias("m"))
+    est = F.col("m") / f
+    half = F.lit(z) * F.sqrt(F.col("m") * (1 - f)) / f
+    return m.select(value_col, est.alias("estimate"), F.greatest(est - half, F.lit(0.0)).alias("low"),
+                    (est + half).alias("high"))
+
+
 def poisson_bound(m: float, fraction: float, z: float = 1.96) -> float:
     """Half-width of the normal-approximation bound used by :func:`estimate_counts`."""
     return z * math.sqrt(m * (1 - fraction)) / fraction

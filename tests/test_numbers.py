@@ -107,3 +107,15 @@ def test_unique_ids_distinct(spark):
     df = indexing.unique_id(_values(spark, [1] * 100, 6))
     assert df.select("id").distinct().count() == 100
     assert df.where("id < 0").count() == 0
+
+
+def test_sample_with_replacement_draws_from_input(spark):
+    df = _values(spark, [1, 2, 2, 3], 2)
+    got = [r.value for r in sampling.sample_exact(df, 50, 3, with_replacement=True).collect()]
+    assert len(got) == 50 and set(got) <= {1, 2, 3}
+
+
+def test_value_count_estimates(spark):
+    df = _values(spark, [1] * 3000 + [2] * 1000, 4)
+    est = {r.value: r for r in sampling.estimate_value_counts(df, "value", 0.5, 9).collect()}
+    assert est[1].low <= 3000 <= est[1].high and est[2].low <= 1000 <= est[2].high
