@@ -36,8 +36,8 @@ def split_lines(raw: DataFrame) -> DataFrame:
     # copies of a line are equal in all three columns, so a hash distinct on them
     # de-duplicates with map-side combining
     distinct = raw.select("src_file", "line_no", "line").distinct()
-    return distinct.select("src_file", "line_no", "line",
-                           split_keep_empty(drop_trailing_cr(F.col("line")), "\t").alias("fields"))
+    return parse_once(distinct.select("src_file", "line_no", "line",
+                                      split_keep_empty(drop_trailing_cr(F.col("line")), "\t").alias("fields")))
 
 
 def _sixth(fields: Column) -> Column:
