@@ -9,8 +9,10 @@ logic as Structured Streaming queries.
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "workspace"]
 
+import sys as _sys
+
 from pyspark import cloudpickle as _cloudpickle
 
 # Per-partition helpers are shipped to the Python workers with the function
 # itself, so executors need pandas and pyarrow but not this package installed.
-_cloudpickle.register_pickle_by_value(__import__(__name__))
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RADIX_BITS = 16
@@ -26,7 +26,10 @@ RADIX_BITS = 16
 
 def histogram(df: DataFrame, value_col: str, width: int, bucket_col: str = "bucket",
               count_col: str = "n") -> DataFrame:
-    """Number of values per fixed-width bucket; empty buckets give no row."""
+    """Number of values per fixed-width bucket (``value div width``, truncated
+    toward zero); empty buckets give no row."""
+    if width < 1:
+        raise ValueError("width must be a positive integer")
     b = F.expr(f"cast(`{value_col}` as bigint) div {int(width)}")
     return (df.where(F.col(value_col).isNotNull())
             .groupBy(b.alias(bucket_col)).agg(F.count(F.lit(1)).alias(count_col)))

@@ -84,11 +84,13 @@ def catalog_tables_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the people-scores job in a fresh database, then list its tables and kinds."""
     db = f"people_scores_{uuid.uuid4().hex[:8]}"
     run_people_scores_job(spark, data_dir, db, new_run_dir(spark, db))
+    previous = spark.catalog.currentDatabase()
     spark.sql(f"USE `{db}`")
-    spark.sql("DROP TABLE IF EXISTS scratch_table")
-    listing = catalog.list_tables(spark, db)
-    spark.sql("USE default")
-    return listing
+    try:
+        spark.sql("DROP TABLE IF EXISTS scratch_table")
+        return catalog.list_tables(spark, db)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def group_top_scores(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglens.operators import trends
 from loglens.plans import sales
 from loglens.sources.files import read_table
-from loglens.streaming import sinks, sources
+from loglens.streaming import sources
 from loglens.streaming.words import WATERMARK, run_update_query
 from loglens.workspace import new_run_dir
 

@@ -93,7 +93,7 @@ def test_ad_blacklist(spark, tmp_dir):
 
 def test_custom_state_matches_aggregation(spark, tmp_dir):
     from loglens.functions.parsing import tokens
-    from loglens.streaming import sinks, sources, state
+    from loglens.streaming import sources, state
 
     data = os.path.join(tmp_dir, "data")
     run = os.path.join(tmp_dir, "run")
