@@ -202,7 +202,7 @@ def query_log_partitioned_write(spark: SparkSession, data_dir: str, files_per_da
     day, then read the folder back and report rows and data files per day."""
     out = out_dir or new_run_dir(spark, "query_log_by_day")
     c = clean_log(spark, data_dir).withColumn("day", log_day())
-    write_bounded_files(c, out, "day", files_per_day, mode="overwrite")
+    write_bounded_files(c, out, "day", files_per_day, mode="overwrite", bucket_cols=["src_file", "line_no"])
     back = spark.read.parquet(out)
     return (back.select(F.col("day").cast("date").alias("day"), F.col("_metadata.file_path").alias("file"))
             .groupBy("day")

@@ -80,7 +80,7 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def write_bounded_files(df: DataFrame, path: str, partition_col: str, files_per_partition: int,
-                        mode: str = "errorifexists") -> None:
+                        mode: str = "errorifexists", bucket_cols: list[str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_col`` with at most
     ``files_per_partition`` files in each partition folder.
 
@@ -91,8 +91,8 @@ def write_bounded_files(df: DataFrame, path: str, partition_col: str, files_per_
     """
     if files_per_partition < 1:
         raise ValueError("files_per_partition must be at least 1")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != partition_col]),
-                    F.lit(files_per_partition))
+    cols = bucket_cols or [c for c in df.columns if c != partition_col]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_partition))
     staged = df.withColumn("_file_bucket", bucket)
     (staged.repartition(F.col(partition_col), F.col("_file_bucket"))
      .drop("_file_bucket")
