@@ -119,3 +119,39 @@ def test_value_count_estimates(spark):
     df = _values(spark, [1] * 3000 + [2] * 1000, 4)
     est = {r.value: r for r in sampling.estimate_value_counts(df, "value", 0.5, 9).collect()}
     assert est[1].low <= 3000 <= est[1].high and est[2].low <= 1000 <= est[2].high
+
+
+def _exact_values(sf001):
+    from tests.oracle import duck
+
+    con = duck(sf001)
+    return [v for (v,) in con.execute("WITH " + numbers.VALID_NUMBERS_CTE + "SELECT value FROM valid").fetchall()]
+
+
+def test_number_jobs_by_invariants(spark, sf001):
+    vals = _exact_values(sf001)
+    distinct = len(set(vals))
+    approx = numbers.approx_distinct_numbers(spark, sf001).collect()[0].distinct_approx
+    assert abs(approx - distinct) <= 0.05 * distinct
+
+    ids = numbers.number_unique_id(spark, sf001)
+    assert ids.select("id").distinct().count() == len(vals) and ids.where("id < 0").count() == 0
+    assert sorted(r.value for r in ids.select("value").collect()) == sorted(vals)
+
+    drawn = [r.value for r in numbers.number_sample_exact(spark, sf001, num=100, seed=3).collect()]
+    again = [r.value for r in numbers.number_sample_exact(spark, sf001, num=100, seed=3).collect()]
+    assert len(drawn) == 100 and sorted(drawn) == sorted(again)
+    pool = {}
+    for v in vals:
+        pool[v] = pool.get(v, 0) + 1
+    assert all(drawn.count(v) <= pool.get(v, 0) for v in set(drawn))
+
+    truth = {"all": len(vals), "negative": sum(v < 0 for v in vals), "zero": sum(v == 0 for v in vals),
+             "positive": sum(v > 0 for v in vals)}
+    covered = 0
+    for seed in range(10):
+        est = {r.grp: r for r in numbers.number_count_approx(spark, sf001, fraction=0.1, seed=seed).collect()}
+        assert set(est) == set(truth)
+        assert all(e.low <= e.estimate <= e.high and e.low >= 0 for e in est.values())
+        covered += est["all"].low <= truth["all"] <= est["all"].high
+    assert covered >= 8
