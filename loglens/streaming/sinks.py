@@ -56,6 +56,17 @@ def latest_per_key(history: DataFrame, keys: Sequence[str], values: Sequence[str
     return latest.select(*keys, *[F.col(f"_ll_v.{v}").alias(v) for v in values])
 
 
+def compact_history(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
+                    values: Sequence[str], snapshot: str) -> DataFrame:
+    """Write each key's latest values from an update-mode history to
+    ``snapshot`` and return them; readers of a long-running stream can then
+    start from the snapshot plus the batches written after it."""
+    latest = latest_per_key(read_history(spark, root, schema), keys, values)
+    last_batch = read_history(spark, root, schema).agg(F.max("batch_id")).scalar()
+    latest.withColumn("upto_batch_id", last_batch).write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 def run_available(writer, checkpoint: str, query_name: str | None = None,
                   output_mode: str = "update") -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint``."""

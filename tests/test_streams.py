@@ -108,3 +108,16 @@ def test_custom_state_matches_aggregation(spark, tmp_dir):
     assert {r.word: r.n for r in counts().collect()} == {"a": 2, "b": 2}
     _write_socket(spark, data, [(_at(50), "words", "a c")])
     assert {r.word: r.n for r in counts().collect()} == {"a": 3, "b": 2, "c": 1}
+
+
+def test_history_compaction_keeps_latest(spark, tmp_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from loglens.streaming import sinks
+
+    schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
+    root = os.path.join(tmp_dir, "history")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 2)]]):
+        sinks.write_batch(spark.createDataFrame(rows, schema), root, batch_id)
+    snap = sinks.compact_history(spark, root, schema, ["word"], ["n"], os.path.join(tmp_dir, "snap"))
+    assert {(r.word, r.n, r.upto_batch_id) for r in snap.collect()} == {("a", 3, 2), ("b", 1, 2), ("c", 2, 2)}
