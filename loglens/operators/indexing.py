@@ -5,7 +5,8 @@ built the distributed way instead:
 
 1. identical rows collapse into one row with a count (a hot value that holds a
    third of the table becomes one row);
-2. the collapsed rows are range-partitioned and sorted by the order keys;
+2. the collapsed rows are range-partitioned and sorted by the order keys,
+   and checkpointed once so every later step sees the same partitions;
 3. each partition computes local start positions (an exclusive running sum of
    counts) in one vectorized pass;
 4. the per-partition totals -- one row per partition, so a proven small
@@ -25,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from loglens.workspace import work_root
+
 _PID = "_ll_pid"
 _N = "_ll_n"
 _LOCAL = "_ll_local"
@@ -46,13 +49,18 @@ def _local_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def row_index(df: DataFrame, order: Sequence[Column | str], idx_col: str = "idx", start: int = 0,
-              num_partitions: int | None = None, chunk_rows: int = 1_000_000) -> DataFrame:
+              num_partitions: int | None = None, chunk_rows: int = 1_000_000,
+              distinct_rows: bool = False) -> DataFrame:
     """Give every row a consecutive index ``start, start+1, ...`` in ``order``.
 
     Rows that are equal in every column take consecutive indexes in an
     unspecified order (they cannot be told apart).  Rows that tie on ``order``
     but differ elsewhere are ordered by their remaining columns, so the result
     is repeatable.
+
+    With ``distinct_rows=True`` the caller promises that no two rows are equal
+    (for example a unique key is among the columns); the collapse and the
+    chunked expansion are then skipped, saving two shuffles.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,13 +68,22 @@ def row_index(df: DataFrame, order: Sequence[Column | str], idx_col: str = "idx"
     order_exprs = [F.col(o) if isinstance(o, str) else o for o in order]
     ties = [F.col(c).asc_nulls_first() for c in cols]
 
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_N))
-    ranged = collapsed.repartitionByRange(parts, *order_exprs, *ties).sortWithinPartitions(*order_exprs, *ties)
+    if distinct_rows:
+        collapsed = df.withColumn(_N, F.lit(1).cast("long"))
+    else:
+        collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_N))
+    # Range bounds are sampled from the input, whose row order may differ from
+    # one evaluation to the next; the partitioned rows are therefore
+    # checkpointed once (into the shared checkpoint folder) so the offsets and
+    # the positioned rows below come from the very same partitions.
+    work_root(spark)
+    ranged = (collapsed.repartitionByRange(parts, *order_exprs, *ties)
+              .sortWithinPartitions(*order_exprs, *ties).checkpoint(eager=True))
     schema = StructType(collapsed.schema.fields + [StructField(_LOCAL, LongType()), StructField(_PID, LongType())])
     local = ranged.mapInPandas(_local_starts, schema)
 
-    # per-partition totals straight from the range partitions (the exchange is
-    # reused), so the Python pass runs once
+    # per-partition totals straight from the stored range partitions, so the
+    # Python pass runs once
     totals = ranged.groupBy(F.spark_partition_id().cast("long").alias(_PID)).agg(F.sum(_N).alias("_ll_total"))
     offsets = totals.select(
         _PID,
@@ -76,6 +93,8 @@ def row_index(df: DataFrame, order: Sequence[Column | str], idx_col: str = "idx"
     placed = local.join(F.broadcast(offsets), _PID).withColumn(
         "_ll_first", F.col("_ll_off") + F.col(_LOCAL) + F.lit(start))
 
+    if distinct_rows:
+        return placed.select(F.col("_ll_first").alias(idx_col), *cols)
     chunked = (placed
                .withColumn("_ll_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
                                                              F.floor((F.col(_N) - 1) / chunk_rows).cast("long"))))
@@ -93,7 +112,7 @@ def unique_id(df: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def page(df: DataFrame, order: Sequence[Column | str], start: int, size: int, pos_col: str = "pos",
-         take_limit: int = 100_000) -> DataFrame:
+         take_limit: int = 100_000, distinct_rows: bool = False) -> DataFrame:
     """Rows at 1-based positions ``start .. start+size-1`` under ``order``.
 
     Shallow pages use a bounded ordered take (``TakeOrderedAndProject`` keeps
@@ -107,7 +126,7 @@ def page(df: DataFrame, order: Sequence[Column | str], start: int, size: int, po
         head = df.orderBy(*order).limit(end)
         ranked = head.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
         return ranked.where(F.col(pos_col) >= start).select(pos_col, *df.columns)
-    indexed = row_index(df, order, pos_col, start=1)
+    indexed = row_index(df, order, pos_col, start=1, distinct_rows=distinct_rows)
     return indexed.where(F.col(pos_col).between(start, end))
 
 

@@ -36,13 +36,14 @@ def player_order() -> list:
 def sort_players_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players by level descending, then id, with a global 1-based position."""
     p = players(spark, data_dir).select("player_id", "level")
-    return indexing.row_index(p, player_order(), "pos", start=1).select("pos", "player_id", "level")
+    # player_id is unique, so the rows are distinct
+    return indexing.row_index(p, player_order(), "pos", start=1, distinct_rows=True).select("pos", "player_id", "level")
 
 
 def players_page(spark: SparkSession, data_dir: str, start: int = 11, size: int = 10) -> DataFrame:
     """One page of players in level order: positions ``start .. start+size-1``."""
     p = players(spark, data_dir).select("player_id", "level")
-    return indexing.page(p, player_order(), start, size, "pos").select("pos", "player_id", "level")
+    return indexing.page(p, player_order(), start, size, "pos", distinct_rows=True).select("pos", "player_id", "level")
 
 
 def top_n_records_players(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -170,7 +170,9 @@ def query_word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFram
     count descending, then token."""
     toks = clean_log(spark, data_dir).select(F.explode(query_tokens()).alias("token"))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    indexed = indexing.row_index(counts, [F.col("n").desc(), F.col("token").asc()], "pos", start=1)
+    # one row per token: the rows are distinct
+    indexed = indexing.row_index(counts, [F.col("n").desc(), F.col("token").asc()], "pos", start=1,
+                                 distinct_rows=True)
     return indexed.select("pos", "token", "n")
 
 

@@ -155,3 +155,10 @@ def test_number_jobs_by_invariants(spark, sf001):
         assert all(e.low <= e.estimate <= e.high and e.low >= 0 for e in est.values())
         covered += est["all"].low <= truth["all"] <= est["all"].high
     assert covered >= 8
+
+
+def test_row_index_distinct_rows_shortcut(spark):
+    df = spark.createDataFrame([(i, str(i % 7)) for i in range(200)], "k int, g string").repartition(5)
+    a = sorted(tuple(r) for r in indexing.row_index(df, [F.col("g"), F.col("k")], "idx").collect())
+    b = sorted(tuple(r) for r in indexing.row_index(df, [F.col("g"), F.col("k")], "idx", distinct_rows=True).collect())
+    assert a == b and [r[0] for r in a] == list(range(200))
