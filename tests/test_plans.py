@@ -34,3 +34,8 @@ def test_sql_jobs_stay_in_the_jvm(spark, sf001):
 
 def test_global_top_n_is_bounded(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(numbers.top_five_numbers(spark, sf001))
+
+
+def test_each_log_line_is_split_once(spark, sf001):
+    plan = search_log.clean_log(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(regexp_replace(line") == 1
