@@ -121,3 +121,47 @@ def test_history_compaction_keeps_latest(spark, tmp_dir):
         sinks.write_batch(spark.createDataFrame(rows, schema), root, batch_id)
     snap = sinks.compact_history(spark, root, schema, ["word"], ["n"], os.path.join(tmp_dir, "snap"))
     assert {(r.word, r.n, r.upto_batch_id) for r in snap.collect()} == {("a", 3, 2), ("b", 1, 2), ("c", 2, 2)}
+
+
+def test_file_relay_publishes_once_and_archives(spark, tmp_dir):
+    from loglens.streaming import files
+
+    inbox = os.path.join(tmp_dir, "inbox")
+    os.makedirs(inbox)
+    # made-up sales and note files for the test
+    with open(os.path.join(inbox, "transaction-00.txt"), "w") as f:
+        f.write("a,1\nb,2\na,1\n")
+    with open(os.path.join(inbox, "notes-00.txt"), "w") as f:
+        f.write("hello world\n")
+    run = os.path.join(tmp_dir, "run")
+    archive = os.path.join(tmp_dir, "archive")
+    got = sorted(r.value for r in files.stream_file_relay(spark, inbox, archive, run_dir=run).collect())
+    assert got == ["a,1", "a,1", "b,2"]
+    with open(os.path.join(inbox, "transaction-01.txt"), "w") as f:
+        f.write("c,3\n")
+    again = sorted(r.value for r in files.stream_file_relay(spark, inbox, archive, run_dir=run).collect())
+    assert again == ["a,1", "a,1", "b,2", "c,3"]
+    assert os.path.exists(os.path.join(inbox, "notes-00.txt"))
+    archived = [f for _, _, fs in os.walk(archive) for f in fs if f.startswith("transaction")]
+    assert "transaction-00.txt" in archived
+    assert not os.path.exists(os.path.join(inbox, "transaction-00.txt"))
+
+
+def test_log_file_stream_counts_each_file_once(spark, tmp_dir):
+    from loglens.streaming import files
+
+    inbox = os.path.join(tmp_dir, "inbox")
+    os.makedirs(inbox)
+    # made-up search log files for the test
+    with open(os.path.join(inbox, "a.log"), "w") as f:
+        f.write("00:00:01\tu1\t[x]\t1 1\th/a\n00:00:02\tu2\t[x]\t1 1\th/b\n00:00:03\tu3\n")
+    run = os.path.join(tmp_dir, "run")
+    first = {(r.searchindex, r.word): r.n for r in files.stream_top_words_per_search_index(spark, inbox, run).collect()}
+    assert first == {(1, "[x]"): 2}
+    with open(os.path.join(inbox, "b.log"), "w") as f:
+        f.write("00:00:04\tu4\t[y]\t2 1\th/c\n00:00:05\tu5\t[y\tz]\t2 1\th/d\t\n")
+    second = {(r.searchindex, r.word, r.rank): r.n
+              for r in files.stream_top_words_per_search_index(spark, inbox, run).collect()}
+    assert second == {(1, "[x]", 1): 2, (1, "[y]", 2): 1, (1, "[yz]", 3): 1}
+    rejects = spark.read.parquet(os.path.join(run, "rejects")).collect()
+    assert [r.reason for r in rejects] == ["too_few_fields"]
