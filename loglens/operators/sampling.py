@@ -111,6 +111,21 @@ def estimate_value_counts(df: DataFrame, value_col: str, fraction: float, seed:
                     (est + half).alias("high"))
 
 
+def hot_key_profile(df: DataFrame, key_cols: Sequence[str], fraction: float, seed: int,
+                    min_share: float = 0.01, top: int = 20) -> DataFrame:
+    """Keys that look dominant in a Bernoulli sample: sampled count, estimated
+    count and share of all sampled rows, for keys at or above ``min_share``,
+    largest first (at most ``top``).  Cheap enough to run before a large join
+    or aggregation to decide whether to salt."""
+    sampled = df.where(F.rand(seed) < F.lit(float(fraction)))
+    per_key = sampled.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("sampled"))
+    total = per_key.agg(F.sum("sampled")).scalar()
+    hot = per_key.where(F.col("sampled") >= total * F.lit(float(min_share)))
+    return (hot.select(*key_cols, "sampled", (F.col("sampled") / float(fraction)).alias("estimate"),
+                       (F.col("sampled") / total).cast("double").alias("share"))
+            .orderBy(F.col("sampled").desc(), *key_cols).limit(top))
+
+
 def poisson_bound(m: float, fraction: float, z: float = 1.96) -> float:
     """Half-width of the normal-approximation bound used by :func:`estimate_counts`."""
     return z * math.sqrt(m * (1 - fraction)) / fraction

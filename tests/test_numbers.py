@@ -162,3 +162,11 @@ def test_row_index_distinct_rows_shortcut(spark):
     a = sorted(tuple(r) for r in indexing.row_index(df, [F.col("g"), F.col("k")], "idx").collect())
     b = sorted(tuple(r) for r in indexing.row_index(df, [F.col("g"), F.col("k")], "idx", distinct_rows=True).collect())
     assert a == b and [r[0] for r in a] == list(range(200))
+
+
+def test_hot_key_profile_finds_dominant_key(spark):
+    rows = [("hot",)] * 3000 + [(f"k{i}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string").repartition(4)
+    prof = sampling.hot_key_profile(df, ["k"], 0.2, 5, min_share=0.05).collect()
+    assert [r.k for r in prof] == ["hot"]
+    assert abs(prof[0].share - 1 / 3) < 0.05 and abs(prof[0].estimate - 3000) < 400
