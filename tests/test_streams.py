@@ -165,3 +165,19 @@ def test_log_file_stream_counts_each_file_once(spark, tmp_dir):
     assert second == {(1, "[x]", 1): 2, (1, "[y]", 2): 1, (1, "[yz]", 3): 1}
     rejects = spark.read.parquet(os.path.join(run, "rejects")).collect()
     assert [r.reason for r in rejects] == ["too_few_fields"]
+
+
+def test_redelivery_in_a_later_batch_counts_once(spark, tmp_dir):
+    data = os.path.join(tmp_dir, "data")
+    run = os.path.join(tmp_dir, "run")
+    schema = "topic string, part_no int, msg_offset bigint, ts timestamp, msg_key string, msg_value binary"
+    path = os.path.join(data, "topic_messages.parquet")
+    # made-up broker messages for the test; offset 7 is delivered again later
+    first = [("word_lines", 0, 7, _at(1), None, bytearray(b"a b"))]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(path)
+    got = {(r.word, r.n) for r in words.stream_topic_word_count(spark, data, run_dir=run).collect()}
+    assert got == {("a", 1), ("b", 1)}
+    later = [("word_lines", 0, 7, _at(1), None, bytearray(b"a b")), ("word_lines", 0, 8, _at(2), None, bytearray(b"a"))]
+    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(path)
+    got = {(r.word, r.n) for r in words.stream_topic_word_count(spark, data, run_dir=run).collect()}
+    assert got == {("a", 2), ("b", 1)}
