@@ -181,3 +181,20 @@ def test_redelivery_in_a_later_batch_counts_once(spark, tmp_dir):
     spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(path)
     got = {(r.word, r.n) for r in words.stream_topic_word_count(spark, data, run_dir=run).collect()}
     assert got == {("a", 2), ("b", 1)}
+
+
+def test_late_sales_row_in_a_later_batch_counts_in_its_period(spark, tmp_dir):
+    from decimal import Decimal
+
+    from loglens.streaming import sales as sales_streams
+
+    data = os.path.join(tmp_dir, "data")
+    run = os.path.join(tmp_dir, "run")
+    spark.createDataFrame([("a", 1)], "name string, sector_id int").write.parquet(os.path.join(data, "sector_map.parquet"))
+    # made-up sales lines for the test; the second batch holds a row stamped ten minutes back
+    _write_socket(spark, data, [(_at(5), "sales", "a,1.00"), (_at(700), "sales", "a,2.00")])
+    sales_streams.stream_sales_change(spark, data, run_dir=run).collect()
+    _write_socket(spark, data, [(_at(100), "sales", "a,4.50"), (_at(710), "sales", "a,1.00")])
+    got = {r.period_start: r.cur for r in sales_streams.stream_sales_change(spark, data, run_dir=run).collect()}
+    assert got[_at(0)] == Decimal("1.00") and got[_at(90)] == Decimal("4.50") and got[_at(690)] == Decimal("3.00")
+    assert len(got) == 24 and sum(got.values()) == Decimal("8.50")
