@@ -15,7 +15,7 @@ import xxhash
 #: ASCII white space, the characters that separate words
 SPACES = " \t\n\x0b\x0c\r"
 _SLICE_CHARS = 8_000_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 350_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -99,41 +99,60 @@ class WordEncoder:
         if ids("a  b\n") != ids("a") + ids("b"):
             raise ValueError("this vocabulary encodes white space; words can't be encoded alone")
         self.mark_id, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+        # ASCII letters usually reach the vocabulary's merges as they are
+        self.direct = all(ids(w) == [t.id for t in self.tokenizer.model.tokenize(w)] for w in ("a", "word", "zebras"))
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
         """Encode unknown words, many to a call, with a special token between them."""
+        if self.direct:
+            tokenize = self.tokenizer.model.tokenize
+            for w in new:
+                if w.isascii() and w.isalpha():
+                    self.known[w] = np.array([t.id for t in tokenize(w)], self.kind).tobytes()
+            new = [w for w in new if w not in self.known]
         plain = [w for w in new if "<" not in w]
         for at in range(0, len(plain), 1000):
             part = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(self.mark.join(part), add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.tokenizer.encode(self.mark.join(part), add_special_tokens=False).ids, self.kind)
             cuts = np.flatnonzero(ids == self.mark_id)
             for w, a, b in zip(part, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
                 self.known[w] = ids[a:b].tobytes()
         for w in new:
             if "<" in w:  # may hold a special token itself
-                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes()
+                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, self.kind).tobytes()
 
     def _word_ids(self, distinct: list[str]) -> list[bytes]:
-        # punctuation after a letter is a piece of its own, so "word," is "word" and ","
-        split = [(c, w[len(c):]) if (c := w.rstrip(".,!?%#*$&|")) and c[-1].isalpha() else (w, "") for w in distinct]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        self._learn([w for w in {x for pair in split for x in pair} if w not in self.known])
-        known = self.known
-        return [known[a] + known[b] if b else known[a] for a, b in split]
+        if len(self.known) > _CACHED_WORDS:  # words in use move over, the others go with the next change
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        out = [known.get(w) for w in distinct]
+        unknown = {}
+        for i, w in enumerate(distinct):
+            if out[i] is None:
+                if w in older:
+                    out[i] = known[w] = older[w]
+                else:  # punctuation after a letter is a piece of its own, so "word," is "word" and ","
+                    core = w.rstrip(".,!?%#*$&|")
+                    unknown[i] = (core, w[len(core):]) if core and core[-1].isalpha() else (w, "")
+        self._learn([w for w in {x for pair in unknown.values() for x in pair} if w not in known])
+        for i, (core, rest) in unknown.items():
+            out[i] = known[distinct[i]] = known[core] + known[rest]
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the bounds of each text's ids."""
         distinct, codes, bounds = words(texts)
         of_word = self._word_ids(distinct.to_pylist())
-        flat = np.frombuffer(b"".join(of_word), np.uint32)
-        size = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
+        flat = np.frombuffer(b"".join(of_word), self.kind)
+        size = np.fromiter(map(len, of_word), np.int64, len(of_word)) // self.kind().itemsize
         start = np.concatenate([[0], np.cumsum(size)])[:-1] if len(size) else size
         n = size[codes]
         ends = np.concatenate([[0], np.cumsum(n)])
         ids = flat[np.repeat(start[codes] - ends[:-1], n) + np.arange(ends[-1])]
-        return ids, ends[bounds]
+        return ids.astype(np.uint32), ends[bounds]
 
 
 @functools.lru_cache(maxsize=1)
