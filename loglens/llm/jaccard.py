@@ -174,7 +174,8 @@ def connected(edges: DataFrame) -> DataFrame:
         out = out if larger else out.unionByName(least.select("a", F.col("least").alias("b")))
         return out.where("a <> b").distinct()
 
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                   "links")
     before = None
     while True:
         edges = stored(star(star(edges, True), False), "components")
