@@ -14,8 +14,8 @@ import xxhash
 
 #: ASCII white space, the characters that separate words
 SPACES = " \t\n\x0b\x0c\r"
-_SLICE_CHARS = 8_000_000
-_CACHED_WORDS = 350_000
+_SLICE_CHARS = 4_000_000
+_CACHED_WORDS = 450_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -33,6 +33,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         before = ends[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(ends, before + _SLICE_CHARS, side="right")))
         yield batch.slice(at, to - at), texts.slice(at, to - at)
+        pa.default_memory_pool().release_unused()  # idle workers share an executor's memory
         at = to
 
 
