@@ -102,8 +102,13 @@ class PrefixIndex:
         return math.floor(2 * n * self.apart + 1e-6)
 
     def _cells(self, frequent: np.ndarray, level: int, cells: int) -> list[np.ndarray]:
-        """One key per cell.  An empty cell holds nothing to tell sets apart, so it is
-        paired with each cell of a second deal."""
+        """One key per cell that isn't empty.
+
+        Similar sets might agree in empty cells only.  Among few cells each empty one
+        is therefore paired with every cell of a second deal, and among some dozens the
+        second deal is indexed too.  Beyond that about a third of the cells agree, and
+        the chance that all of them are empty is under 1e-11.
+        """
         def deal(salt: int) -> np.ndarray:
             mixed = text._mixed(frequent ^ np.uint64(salt * _SALT % 2**64))
             sums, at = np.zeros(cells, np.uint64), mixed % np.uint64(cells)
@@ -113,9 +118,10 @@ class PrefixIndex:
         base = text._mixed(np.arange(cells, dtype=np.uint64) + np.uint64((level + 1) << 32))
         first = deal(1)
         keys = [text._mixed(base + first)[first != 0]]
-        if (empty := np.flatnonzero(first == 0)).size:
-            second = text._mixed(base + deal(2))
-            keys += [text._mixed(second ^ base[e]) for e in empty]
+        if cells <= 64 and (empty := np.flatnonzero(first == 0)).size:
+            second = deal(2)
+            whole = text._mixed(text._mixed(base + second))
+            keys += [text._mixed(whole ^ base[e]) for e in empty] if cells <= 24 else [whole[second != 0]]
         return keys
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
