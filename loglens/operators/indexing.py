@@ -122,6 +122,7 @@ def page(df: DataFrame, order: Sequence[Column | str], start: int, size: int, po
     if start < 1 or size < 1:
         return df.limit(0).select(F.lit(None).cast("long").alias(pos_col), *df.columns)
     end = start + size - 1
+    order = [*order, *df.columns]  # tied rows keep one order, whichever way finds them
     if end <= take_limit:
         head = df.orderBy(*order).limit(end)
         ranked = head.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)).cast("long"))

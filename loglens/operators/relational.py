@@ -2,9 +2,8 @@
 
 Conventions that keep plans scalable:
 
-* a side is broadcast only after its row count has been checked against a
-  bound (:func:`broadcast_if_small`); beyond the bound Catalyst and adaptive
-  execution choose a shuffle join;
+* no join forces a broadcast: Catalyst and adaptive execution choose by the size
+  of the sides in bytes;
 * grouped lists are collected per side *before* a join, so a join never
   multiplies rows of a repeated key;
 * set difference and co-grouping compare keys null-safely.
@@ -18,15 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise
-    leave the join strategy to the optimizer.  The check is one count, which
-    Parquet answers from file footers for plain tables."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def key_by(df: DataFrame, key: Column, key_col: str = "key", record_col: str = "record") -> DataFrame:
     """Derive a key and keep the whole record beside it as a struct."""
@@ -47,20 +37,17 @@ def left_outer_join(left: DataFrame, right: DataFrame, on: str | Sequence[str])
 
 
 def lookup_with_default(df: DataFrame, key: Column, dim: DataFrame, dim_key: str, dim_value: str,
-                        out_col: str, default: object, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        out_col: str, default: object) -> DataFrame:
     """Map ``key`` through a dimension table; keys not found map to ``default``."""
-    d = broadcast_if_small(dim.select(F.col(dim_key).alias("_ll_dk"), F.col(dim_value).alias("_ll_dv")),
-                           max_broadcast_rows)
+    d = dim.select(F.col(dim_key).alias("_ll_dk"), F.col(dim_value).alias("_ll_dv"))
     joined = df.join(d, key == F.col("_ll_dk"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_ll_dv"), F.lit(default))).drop("_ll_dk", "_ll_dv")
 
 
-def blacklist_filter(df: DataFrame, key: Column, blacklist: DataFrame, list_key: str, flag: str,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def blacklist_filter(df: DataFrame, key: Column, blacklist: DataFrame, list_key: str, flag: str) -> DataFrame:
     """Drop rows whose key is listed with ``flag`` true; keys listed only with a
     false or null flag, and rows with a null key, stay."""
     flagged = blacklist.where(F.col(flag)).select(F.col(list_key).alias("_ll_bk")).distinct()
-    flagged = broadcast_if_small(flagged, max_broadcast_rows)
     return df.join(flagged, key == F.col("_ll_bk"), "left_anti")
 
 

@@ -39,7 +39,7 @@ def split_parts(weights: Sequence[float], seed: int, key_cols: Sequence[str]) ->
     total = float(sum(weights))
     if total <= 0 or any(w < 0 for w in weights):
         raise ValueError("weights must be non-negative with a positive sum")
-    u = uniform(seed, key_cols)
+    u = uniform(seed, [F.lit("split"), *key_cols])  # independent of a sample with the same seed
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
@@ -60,13 +60,22 @@ def random_split_by_key(df: DataFrame, weights: Sequence[float], seed: int,
 def sample_exact(df: DataFrame, num: int, seed: int, with_replacement: bool = False) -> DataFrame:
     """Exactly ``num`` rows drawn uniformly (at most all rows without replacement).
 
-    Without replacement each partition keeps its ``num`` smallest random keys
-    (``TakeOrderedAndProject``), so no task holds more than ``num`` rows.  With
+    Without replacement rows are ordered by a hash of the seed, their values and, among
+    equal rows, an occurrence number, so the same seed draws the same rows however the
+    input is split.  Each partition keeps its ``num`` first (``TakeOrderedAndProject``),
+    and frequent rows are numbered in chunks that many tasks share.  With
     replacement ``num`` random positions in ``[0, n)`` are drawn as a
     distributed range and equi-joined to the rows' positional index.
     """
     if not with_replacement:
-        return df.withColumn("_ll_key", F.rand(seed)).orderBy("_ll_key").limit(num).drop("_ll_key")
+        chunk, last = 100_000, F.col("_ll_n") - 1
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_ll_n"))
+        numbered = (counted.withColumn("_ll_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / chunk))))
+                    .repartition(*df.columns, "_ll_c")
+                    .withColumn("_ll_i", F.explode(F.sequence(F.col("_ll_c") * chunk,
+                                                              F.least(last, (F.col("_ll_c") + 1) * chunk - 1)))))
+        order = F.xxhash64(F.lit(seed).cast("long"), F.lit("exact"), *df.columns, "_ll_i")
+        return numbered.orderBy(order, *df.columns, "_ll_i").limit(num).select(*df.columns)
     from loglens.operators.indexing import row_index
 
     cols = df.columns
@@ -112,10 +121,10 @@ def estimate_value_counts(df: DataFrame, value_col: str, fraction: float, seed:
 
 
 def hot_key_profile(df: DataFrame, key_cols: Sequence[str], fraction: float, seed: int,
-                    min_share: float = 0.01, top: int = 20) -> DataFrame:
+                    min_share: float = 0.01) -> DataFrame:
     """Keys that look dominant in a Bernoulli sample: sampled count, estimated
     count and share of all sampled rows, for keys at or above ``min_share``,
-    largest first (at most ``top``).  Cheap enough to run before a large join
+    largest first.  Cheap enough to run before a large join
     or aggregation to decide whether to salt."""
     sampled = df.where(F.rand(seed) < F.lit(float(fraction)))
     per_key = sampled.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("sampled"))
@@ -123,7 +132,7 @@ def hot_key_profile(df: DataFrame, key_cols: Sequence[str], fraction: float, see
     hot = per_key.where(F.col("sampled") >= total * F.lit(float(min_share)))
     return (hot.select(*key_cols, "sampled", (F.col("sampled") / float(fraction)).alias("estimate"),
                        (F.col("sampled") / total).cast("double").alias("share"))
-            .orderBy(F.col("sampled").desc(), *key_cols).limit(top))
+            .orderBy(F.col("sampled").desc(), *key_cols))
 
 
 def poisson_bound(m: float, fraction: float, z: float = 1.96) -> float:

@@ -16,17 +16,23 @@ def word_counts(df: DataFrame, text_col: str, sep_regex: str = " ", keys: tuple[
 
 def word_doc_pairs(df: DataFrame, doc_col: str, text_col: str, sep_regex: str = r"\s+") -> DataFrame:
     """Distinct (word, document) pairs: the flat, unbounded-safe form of the index."""
-    return df.select(F.explode(tokens(text_col, sep_regex)).alias("word"), F.col(doc_col).alias("doc")).distinct()
+    return _document_words(df, doc_col, text_col, sep_regex).distinct()
+
+
+def _document_words(df: DataFrame, doc_col: str, text_col: str, sep_regex: str) -> DataFrame:
+    """(word, document) pairs, each once per row of ``df``."""
+    words = F.explode(F.array_distinct(F.split(F.col(text_col), sep_regex, -1)))
+    return df.select(words.alias("word"), F.col(doc_col).alias("doc")).where("word <> ''")
 
 
 def inverted_index(df: DataFrame, doc_col: str, text_col: str, sep_regex: str = r"\s+") -> DataFrame:
     """Per word, the ascending array of distinct documents containing it.
 
-    Pairs are de-duplicated before grouping, so repeated words inside a document
-    never reach the grouped list.
+    Words repeated inside a row are dropped before anything is shuffled; a document
+    spread over several rows is still listed once.
     """
-    pairs = word_doc_pairs(df, doc_col, text_col, sep_regex)
-    return pairs.groupBy("word").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    pairs = _document_words(df, doc_col, text_col, sep_regex)
+    return pairs.groupBy("word").agg(F.sort_array(F.collect_set("doc")).alias("docs"))
 
 
 def index_lines(index: DataFrame, word_col: str = "word", docs_col: str = "docs") -> DataFrame:

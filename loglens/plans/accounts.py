@@ -124,7 +124,7 @@ def account_balance_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     a = accounts(spark, data_dir)
     return a.groupBy("status").agg(
         F.count(F.lit(1)).alias("n"), F.max("balance").alias("max_balance"), F.min("balance").alias("min_balance"),
-        F.avg("balance").cast("double").alias("avg_balance"), F.sum_distinct("balance").alias("sum_distinct"))
+        (F.sum("balance").cast("double") / F.count("balance")).alias("avg_balance"), F.sum_distinct("balance").alias("sum_distinct"))
 
 
 REFERENCE_SQL = {

@@ -17,7 +17,7 @@ from loglens.operators import trends
 from loglens.plans import sales
 from loglens.sources.files import read_table
 from loglens.streaming import sources
-from loglens.streaming.words import WATERMARK, run_update_query
+from loglens.streaming.words import run_additive_query
 from loglens.workspace import new_run_dir
 
 
@@ -35,13 +35,14 @@ def stream_sector_totals(spark: SparkSession, data_dir: str, host: str | None =
     """Run the sales stream to the end of its input; return the final
     (sector_id, period_start, cur) totals.  Late rows count in their own period."""
     run = run_dir or new_run_dir(spark, "sector_totals")
-    parsed = sales.parse_sales(sales_line_stream(spark, data_dir, host, port))
-    looked = sales.with_sectors(parsed, read_table(spark, data_dir, "sector_map"))
-    agg = (looked.withWatermark("recv_ts", WATERMARK)
-           .groupBy(F.window("recv_ts", f"{int(seconds)} seconds").alias("w"), "sector_id")
-           .agg(F.sum("amount").cast("decimal(38,2)").alias("cur"))
-           .select("sector_id", F.col("w.start").alias("period_start"), "cur"))
-    return run_update_query(spark, agg, ["sector_id", "period_start"], ["cur"], run)
+    sectors = read_table(spark, data_dir, "sector_map")
+
+    def totals(lines: DataFrame) -> DataFrame:
+        looked = sales.with_sectors(sales.parse_sales(lines), sectors)
+        return trends.period_totals(looked, ["sector_id"], "recv_ts", "amount", seconds)
+
+    return run_additive_query(spark, sales_line_stream(spark, data_dir, host, port), totals,
+                              ["sector_id", "period_start"], ["cur"], run)
 
 
 def _changes(totals: DataFrame, first_sight_prev: str = "zero", seconds: int = sales.PERIOD_SECONDS) -> DataFrame:

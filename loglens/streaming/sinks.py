@@ -20,25 +20,47 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def history_writer(root: str, skip_empty: bool = False,
-                   extra: Sequence[Callable[[DataFrame, int], None]] = ()) -> Callable[[DataFrame, int], None]:
+                   extra: Sequence[Callable[[DataFrame, int], None]] = ()) -> Callable[..., None]:
     """A ``foreachBatch`` function writing each batch into ``root`` by batch id,
     then handing the same batch to every ``extra`` output.  With ``skip_empty``
-    a batch without rows writes nothing at all."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        if skip_empty and df.isEmpty():
-            return
-        df.persist()
+    a batch without rows writes nothing at all.  A third argument, if given, turns
+    the batch into the rows to write."""
+
+    def write(df: DataFrame, batch_id: int, summarize: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        df = summarize(df) if summarize else df
+        shared = skip_empty or bool(extra)
+        if shared:  # else its only reader is the one write
+            df.persist()
         try:
+            if skip_empty and df.isEmpty():
+                return
             write_batch(df, root, batch_id)
             for out in extra:
                 out(df, batch_id)
         finally:
-            df.unpersist()
+            if shared:
+                df.unpersist()
 
     return write
 
 
+def counting_once(write: Callable[..., None], seen: str, key: Sequence[str]) -> Callable[..., None]:
+    """Hand ``write`` only rows whose ``key`` no earlier row had, in this batch or in
+    one before.  The keys of each batch are stored under ``seen`` by batch id."""
+
+    def once(df: DataFrame, batch_id: int, *how) -> None:
+        keys = df.select(*key)
+        before = read_history(df.sparkSession, seen, keys.schema).where(F.col("batch_id") < batch_id).select(*key)
+        new = df.dropDuplicates(list(key)).join(before, list(key), "left_anti").persist()
+        try:
+            write_batch(new.select(*key), seen, batch_id)
+            write(new, batch_id, *how)
+        finally:
+            new.unpersist()
+
+    return once
+
+
 def read_history(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows written under ``root`` with their ``batch_id``; empty if none."""
     full = StructType(schema.fields + [StructField("batch_id", LongType())])

@@ -3,13 +3,14 @@ words and per-period volumes, over socket lines, files or broker messages.
 
 Tokens are the pieces of a line split on single spaces, empty pieces dropped;
 case, tabs and punctuation stay.  Periods are tumbling windows of event time
-aligned to 00:00:00 UTC.  A watermark of ``WATERMARK`` bounds the state: rows
-up to that late still count in their own period.
+aligned to 00:00:00 UTC.  Each batch stores what it adds to its periods, and
+reading adds the batches up, so a row counts in its own period however late it
+arrives and a resumed stream gives the same result as a fresh run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from loglens.operators import ranking
 from loglens.streaming import sinks, sources
 from loglens.workspace import new_run_dir
 
-WATERMARK = "20 minutes"
 MESSAGE_KEY = ["topic", "part_no", "msg_offset"]
 
 
@@ -35,31 +35,49 @@ def socket_word_lines(spark: SparkSession, data_dir: str | None, host: str | Non
 
 def topic_stream(spark: SparkSession, data_dir: str | None, topics: Sequence[str],
                  bootstrap_servers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
-    """Messages of ``topics`` with redelivered copies dropped, as ``ts, text``.
-
-    Values are decoded as UTF-8 with bad bytes replaced by U+FFFD."""
+    """Messages of ``topics`` as ``ts, line`` with their ``MESSAGE_KEY``, redelivered
+    copies included.  Values are decoded as UTF-8 with bad bytes replaced by U+FFFD."""
     if bootstrap_servers is not None:
         m = sources.kafka_messages(spark, bootstrap_servers, list(topics), starting_offsets)
     else:
         m = sources.table_stream(spark, data_dir, "topic_messages")
     m = m.where(F.col("topic").isin(list(topics)))
-    m = m.withWatermark("ts", WATERMARK).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return m.select("ts", utf8_text("msg_value").alias("line"))
+    return m.select(*MESSAGE_KEY, "ts", utf8_text("msg_value").alias("line"))
 
 
 def token_rows(lines: DataFrame, ts_col: str, line_col: str = "line") -> DataFrame:
     return lines.select(F.col(ts_col).alias("ts"), F.explode(tokens(line_col, " ")).alias("word"))
 
 
-def period_word_counts(lines: DataFrame, ts_col: str, seconds: int, watermarked: bool = False) -> DataFrame:
-    """Streaming (period_start, word, n) counts, emitted in update mode."""
-    src = lines if watermarked else lines.withWatermark(ts_col, WATERMARK)
-    toks = token_rows(src, ts_col)
-    agg = toks.groupBy(F.window("ts", f"{int(seconds)} seconds").alias("w"), "word").agg(
+def period_word_counts(lines: DataFrame, ts_col: str, seconds: int) -> DataFrame:
+    """(period_start, word, n) counts of the given lines."""
+    agg = token_rows(lines, ts_col).groupBy(F.window("ts", f"{int(seconds)} seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("n"))
     return agg.select(F.col("w.start").alias("period_start"), "word", "n")
 
 
+def run_additive_query(spark: SparkSession, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame],
+                       keys: Sequence[str], sums: Sequence[str], run_dir: str, skip_empty: bool = False, extra=(),
+                       once: Sequence[str] = ()) -> DataFrame:
+    """Run a stream whose batches only add to the sums of their ``keys``, and return
+    the sums over all batches.
+
+    ``summarize`` turns a batch's rows into its ``keys`` and ``sums``.  With ``once``,
+    rows that share these columns count once, in whichever batch they come.
+    Re-running with the same ``run_dir`` resumes from the checkpoint; a replayed
+    batch overwrites its own part.
+    """
+    history, seen = f"{run_dir}/history", f"{run_dir}/seen"
+    write = sinks.history_writer(history, skip_empty, extra)
+    if once:
+        write = sinks.counting_once(write, seen, once)
+    sinks.run_available(stream.writeStream.foreachBatch(lambda df, i: write(df, i, summarize)),
+                        f"{run_dir}/checkpoint", output_mode="append")
+    schema = summarize(stream).schema
+    total = sinks.read_history(spark, history, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    return total.select(*keys, *[F.col(c).cast(schema[c].dataType).alias(c) for c in sums])
+
+
 def run_update_query(spark: SparkSession, stream: DataFrame, keys: Sequence[str], values: Sequence[str],
                      run_dir: str, skip_empty: bool = False, extra=()) -> DataFrame:
     """Run an update-mode aggregate to the end of its input and return, per key,
@@ -75,8 +93,8 @@ def stream_socket_word_count(spark: SparkSession, data_dir: str, host: str | Non
                              run_dir: str | None = None, seconds: int = 15) -> DataFrame:
     """Word counts per 15-second period of the socket word stream (not cumulative)."""
     run = run_dir or new_run_dir(spark, "socket_word_count")
-    counts = period_word_counts(socket_word_lines(spark, data_dir, host, port), "recv_ts", seconds)
-    return run_update_query(spark, counts, ["period_start", "word"], ["n"], run)
+    return run_additive_query(spark, socket_word_lines(spark, data_dir, host, port),
+                              lambda lines: period_word_counts(lines, "recv_ts", seconds), ["period_start", "word"], ["n"], run)
 
 
 def stream_topic_word_count(spark: SparkSession, data_dir: str, topics: Sequence[str] = ("word_lines",),
@@ -84,9 +102,9 @@ def stream_topic_word_count(spark: SparkSession, data_dir: str, topics: Sequence
                             run_dir: str | None = None, seconds: int = 15) -> DataFrame:
     """Word counts per 15-second period of broker messages, each message once."""
     run = run_dir or new_run_dir(spark, "topic_word_count")
-    lines = topic_stream(spark, data_dir, topics, bootstrap_servers, starting_offsets)
-    counts = period_word_counts(lines, "ts", seconds, watermarked=True)
-    return run_update_query(spark, counts, ["period_start", "word"], ["n"], run)
+    return run_additive_query(spark, topic_stream(spark, data_dir, topics, bootstrap_servers, starting_offsets),
+                              lambda lines: period_word_counts(lines, "ts", seconds), ["period_start", "word"], ["n"], run,
+                              once=MESSAGE_KEY)
 
 
 def stream_event_body_word_count(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None,
@@ -96,16 +114,21 @@ def stream_event_body_word_count(spark: SparkSession, data_dir: str, bootstrap_s
                                    run_dir=run_dir or new_run_dir(spark, "event_body_word_count"), seconds=seconds)
 
 
-def sliding_counts(lines: DataFrame, ts_col: str, length: int, slide: int) -> DataFrame:
-    """Streaming (window_end, word, n) over ``length``-second windows sliding by
-    ``slide``.  Every line also adds one null-word marker row, so the windows a
-    line without tokens touches are known too."""
-    src = lines.withWatermark(ts_col, WATERMARK)
-    toks = src.select(F.col(ts_col).alias("ts"), F.explode(
+def slide_counts(lines: DataFrame, ts_col: str, slide: int) -> DataFrame:
+    """(period_start, word, n) per ``slide`` seconds.  Every line also adds one
+    null-word marker row, so the periods of lines without tokens are known too."""
+    toks = lines.select(F.col(ts_col).alias("ts"), F.explode(
         F.concat(tokens("line", " "), F.array(F.lit(None).cast("string")))).alias("word"))
-    agg = toks.groupBy(F.window("ts", f"{length} seconds", f"{slide} seconds").alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("n"))
-    return agg.select(F.col("w.end").alias("window_end"), "word", "n")
+    agg = toks.groupBy(F.window("ts", f"{slide} seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
+    return agg.select(F.col("w.start").alias("period_start"), "word", "n")
+
+
+def sliding_sums(periods: DataFrame, length: int, slide: int) -> DataFrame:
+    """(window_end, word, n): each period's count added to every window that holds it."""
+    if length % slide:
+        raise ValueError("the window length must be a multiple of its slide")
+    ends = F.array(*[F.col("period_start") + F.expr(f"INTERVAL {slide * i} SECONDS") for i in range(1, length // slide + 1)])
+    return (periods.withColumn("window_end", F.explode(ends)).groupBy("window_end", "word").agg(F.sum("n").alias("n")))
 
 
 def _trim_trailing_windows(counts: DataFrame, length: int, slide: int) -> DataFrame:
@@ -123,15 +146,16 @@ def stream_sliding_word_count(spark: SparkSession, data_dir: str, host: str | No
     """Word counts over 90-second windows sliding by 30 seconds, labelled by window end.
 
     Each batch goes to two outputs: the result history and a JSON audit log of
-    the windows that batch changed."""
+    what it adds to its periods."""
     run = run_dir or new_run_dir(spark, "sliding_word_count")
-    counts = sliding_counts(socket_word_lines(spark, data_dir, host, port), "recv_ts", length, slide)
 
     def audit(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").json(f"{run}/audit/batch_id={batch_id}")
 
-    final = run_update_query(spark, counts, ["window_end", "word"], ["n"], run, extra=[audit])
-    return _trim_trailing_windows(final, length, slide)
+    periods = run_additive_query(spark, socket_word_lines(spark, data_dir, host, port),
+                                 lambda lines: slide_counts(lines, "recv_ts", slide), ["period_start", "word"], ["n"], run,
+                                 extra=[audit])
+    return _trim_trailing_windows(sliding_sums(periods, length, slide), length, slide)
 
 
 def stream_hottest_words_window(spark: SparkSession, data_dir: str, host: str | None = None,
@@ -159,21 +183,23 @@ def stream_distinct_words_recoverable(spark: SparkSession, data_dir: str, topics
     the same ``run_dir`` it resumes from its checkpoint; replayed batches
     overwrite their own output, so no period is lost or written twice."""
     run = run_dir or new_run_dir(spark, "distinct_words")
-    lines = topic_stream(spark, data_dir, topics, bootstrap_servers)
-    counts = period_word_counts(lines, "ts", seconds, watermarked=True)
-    return run_update_query(spark, counts, ["period_start", "word"], ["n"], run).select("period_start", "word")
+    return stream_topic_word_count(spark, data_dir, topics, bootstrap_servers, run_dir=run, seconds=seconds).select(
+        "period_start", "word")
 
 
 def stream_skip_empty_batches(spark: SparkSession, data_dir: str, host: str | None = None, port: int | None = None,
                               run_dir: str | None = None, seconds: int = 15) -> DataFrame:
     """Lines and words per 15-second period; batches without rows write nothing."""
     run = run_dir or new_run_dir(spark, "period_volumes")
-    lines = socket_word_lines(spark, data_dir, host, port).withWatermark("recv_ts", WATERMARK)
-    per_line = lines.select("recv_ts", F.size(tokens("line", " ")).alias("k"))
-    agg = per_line.groupBy(F.window("recv_ts", f"{int(seconds)} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("k").cast("long").alias("words"))
-    out = agg.select(F.col("w.start").alias("period_start"), "lines", "words")
-    return run_update_query(spark, out, ["period_start"], ["lines", "words"], run, skip_empty=True)
+
+    def volumes(lines: DataFrame) -> DataFrame:
+        per_line = lines.select("recv_ts", F.size(tokens("line", " ")).alias("k"))
+        agg = per_line.groupBy(F.window("recv_ts", f"{int(seconds)} seconds").alias("w")).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("k").cast("long").alias("words"))
+        return agg.select(F.col("w.start").alias("period_start"), "lines", "words")
+
+    return run_additive_query(spark, socket_word_lines(spark, data_dir, host, port), volumes, ["period_start"],
+                              ["lines", "words"], run, skip_empty=True)
 
 
 JOBS = [

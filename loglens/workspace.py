@@ -3,14 +3,12 @@
 Jobs that stage tables, cut lineage or keep streaming checkpoints write under
 the shared folder the cluster names in ``spark.checkpoint.dir``.  Each run takes
 a fresh sub-folder, so concurrent or repeated runs never touch each other's
-files.  Only a local-mode session with no such setting gets a private
-temporary folder; a cluster session without it is an error, because a
-machine-local folder would not be visible to the other executors.
+files.  Without that setting they go to a folder in the session's warehouse,
+which the driver and all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,16 +17,10 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's intermediate files."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="loglens-")
-    sc.setCheckpointDir(root)
-    return (sc.getCheckpointDir() or root).rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_intermediate")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

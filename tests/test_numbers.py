@@ -170,3 +170,22 @@ def test_hot_key_profile_finds_dominant_key(spark):
     prof = sampling.hot_key_profile(df, ["k"], 0.2, 5, min_share=0.05).collect()
     assert [r.k for r in prof] == ["hot"]
     assert abs(prof[0].share - 1 / 3) < 0.05 and abs(prof[0].estimate - 3000) < 400
+
+
+def test_exact_sample_does_not_depend_on_partitions(spark):
+    rows = [(i % 7,) for i in range(500)]
+    drawn = [sorted(sampling.sample_exact(spark.createDataFrame(rows, "v int").repartition(n), 40, 3).collect()) for n in (1, 5)]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 40
+
+
+def test_sample_and_split_with_one_seed_are_independent(spark):
+    df = spark.range(4000).withColumnRenamed("id", "k")
+    sampled = sampling.bernoulli_by_key(df, 0.1, 3, ["k"])
+    shares = [p.count() for p in sampling.random_split_by_key(sampled, [0.5, 0.5], 3, ["k"])]
+    assert min(shares) > 120
+
+
+def test_tied_pages_agree_at_any_depth(spark):
+    df = spark.createDataFrame([(i % 3, i) for i in range(60)], "k int, v int")
+    pages = [indexing.page(df, [F.col("k")], 11, 10, take_limit=n).orderBy("pos").collect() for n in (5, 1000)]
+    assert pages[0] == pages[1]

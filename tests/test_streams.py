@@ -4,6 +4,7 @@ batches, sliding windows and the ad blacklist."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.streaming import ads, words
@@ -198,3 +199,15 @@ def test_late_sales_row_in_a_later_batch_counts_in_its_period(spark, tmp_dir):
     got = {r.period_start: r.cur for r in sales_streams.stream_sales_change(spark, data, run_dir=run).collect()}
     assert got[_at(0)] == Decimal("1.00") and got[_at(90)] == Decimal("4.50") and got[_at(690)] == Decimal("3.00")
     assert len(got) == 24 and sum(got.values()) == Decimal("8.50")
+
+
+@pytest.mark.parametrize("job", ["stream_socket_word_count", "stream_sliding_word_count", "stream_skip_empty_batches"])
+def test_rows_hours_late_give_the_result_of_a_fresh_run(spark, tmp_dir, job):
+    data, run = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "run")
+    # made-up word lines for the test; the second batch holds one stamped two hours back
+    _write_socket(spark, data, [(_at(5), "words", "a b"), (_at(7400), "words", "a")])
+    getattr(words, job)(spark, data, run_dir=run).collect()
+    _write_socket(spark, data, [(_at(100), "words", "a c"), (_at(7405), "words", "b")])
+    resumed = sorted(map(tuple, getattr(words, job)(spark, data, run_dir=run).collect()))
+    assert resumed == sorted(map(tuple, getattr(words, job)(spark, data).collect()))
+    assert any(_at(90) <= r[0] < _at(300) for r in resumed)
