@@ -15,6 +15,7 @@ import uuid
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from loglens.llm.storage import stored
 from loglens.llm.text import SPACES
@@ -72,7 +73,7 @@ def _line_key(line: Column) -> Column:
     return F.btrim(F.translate(line, _UPPER, _LOWER), F.lit(SPACES))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     """Texts without the lines at the given places; null where none is dropped."""
     def kept(t, places):
