@@ -5,7 +5,8 @@ A raw line is ``time<TAB>userid<TAB>[query]<TAB>ranking searchindex<TAB>url``.
 When the query itself holds a tab the line has six fields; the query is then
 ``f2 + f3`` and everything after it shifts right by one.  Cleaning applies both
 layouts in a single pass over the raw table, so it costs one scan and one
-shuffle (the de-duplication of lines delivered twice).
+shuffle (the de-duplication of lines delivered twice).  Reports name the columns
+they need; lines are parsed first and only those columns are shuffled.
 """
 
 from __future__ import annotations
@@ -88,7 +89,8 @@ def classify_split(s: DataFrame) -> DataFrame:
         F.when(enough, ranking_v).alias("ranking"),
         F.when(enough, index_v).alias("searchindex"),
         F.when(enough, url).alias("url"),
-        reason.alias("reason"))
+        reason.alias("reason"),
+        (reason.isNull() & tabbed).alias("repaired"))
     return parse_once(out)
 
 
@@ -99,9 +101,13 @@ def top_words(clean_rows: DataFrame, n: int = 3) -> DataFrame:
     return top.select("searchindex", "rank", "word", "n")
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The typed clean log: one row per clean distinct line."""
-    return classify(raw).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+def clean(raw: DataFrame, *columns: str) -> DataFrame:
+    """The typed clean log: one row per clean distinct line, with the given columns
+    (by default all).  Copies of a line are equal, so they are removed after parsing,
+    by ``src_file``, ``line_no`` and the columns alone."""
+    columns = columns or tuple(CLEAN_COLUMNS)
+    rows = classify_split(parse_once(with_fields(raw))).where(F.col("reason").isNull())
+    return rows.select(*dict.fromkeys(("src_file", "line_no", *columns))).distinct().select(*columns)
 
 
 def rejects(raw: DataFrame) -> DataFrame:
@@ -109,8 +115,8 @@ def rejects(raw: DataFrame) -> DataFrame:
     return classify(raw).where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
 
 
-def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_raw_log(spark, data_dir))
+def clean_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return clean(read_raw_log(spark, data_dir), *columns)
 
 
 def log_day(src_file: Column | str = "src_file") -> Column:
@@ -140,7 +146,7 @@ def write_clean_and_rejects(spark: SparkSession, raw: DataFrame, out_dir: str) -
     in the same pass, so the raw table is scanned and de-duplicated once.
     Returns the paths of the clean and the rejects tables.
     """
-    c = classify(raw).withColumn(
+    c = classify(raw).drop("repaired").withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected")))
     write_parquet(c, out_dir, mode="overwrite", partition_by=["outcome"])
     return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=rejected"
@@ -162,13 +168,13 @@ def query_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_per_search_index(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """For each search index, its ``n`` most frequent query words (ties to the
     smaller word), with their count and rank."""
-    return top_words(clean_log(spark, data_dir), n)
+    return top_words(clean_log(spark, data_dir, "searchindex", "word"), n)
 
 
 def query_word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every query token with its number of occurrences and its 1-based position by
     count descending, then token."""
-    toks = clean_log(spark, data_dir).select(F.explode(query_tokens()).alias("token"))
+    toks = clean_log(spark, data_dir, "word").select(F.explode(query_tokens()).alias("token"))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     # one row per token: the rows are distinct
     indexed = indexing.row_index(counts, [F.col("n").desc(), F.col("token").asc()], "pos", start=1,
@@ -179,7 +185,7 @@ def query_word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFram
 def query_log_hot_users(spark: SparkSession, data_dir: str, min_share_pct: int = 1) -> DataFrame:
     """Users holding at least ``min_share_pct`` percent of all clean lines, with
     their count, share and rank.  Partial aggregation keeps a dominant user cheap."""
-    c = clean_log(spark, data_dir)
+    c = clean_log(spark, data_dir, "userid")
     per_user = c.groupBy("userid").agg(F.count(F.lit(1)).alias("n"))
     # scalar subquery over the per-user counts, so the log is not parsed again
     total = per_user.agg(F.sum("n")).scalar()
@@ -193,7 +199,7 @@ def query_log_daily_users_approx(spark: SparkSession, data_dir: str, rsd: float
     """Approximate distinct users (HyperLogLog++, relative standard deviation
     ``rsd``) and exact clean-row count per log day.  The default ``rsd`` keeps
     the estimate well inside 5% of the exact count."""
-    c = clean_log(spark, data_dir).withColumn("day", log_day())
+    c = clean_log(spark, data_dir, "src_file", "userid").withColumn("day", log_day())
     return c.groupBy("day").agg(F.approx_count_distinct("userid", rsd).cast("long").alias("users_approx"),
                                 F.count(F.lit(1)).alias("rows_exact"))
 
@@ -222,7 +228,7 @@ def query_word_udf_stats(spark: SparkSession, data_dir: str, salt_buckets: int =
     udfs.register_scalar_functions(spark)
     udfs.register_row_count(spark)
     view = f"clean_log_{uuid.uuid4().hex[:8]}"
-    clean_log(spark, data_dir).createOrReplaceTempView(view)
+    clean_log(spark, data_dir, "src_file", "line_no", "word").createOrReplaceTempView(view)
     return spark.sql(f"""
         WITH partial AS (
           SELECT word, row_count(word) AS n
@@ -237,20 +243,20 @@ SAMPLE_COLUMNS = ["src_file", "line_no", "userid", "word", "ranking", "searchind
 
 def query_log_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Repeatable Bernoulli sample of clean lines, decided by (seed, src_file, line_no)."""
-    c = clean_log(spark, data_dir)
+    c = clean_log(spark, data_dir, *SAMPLE_COLUMNS)
     return sampling.bernoulli_by_key(c, fraction, seed, ["src_file", "line_no"]).select(*SAMPLE_COLUMNS)
 
 
 def query_log_random_split(spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.8, 0.2),
                            seed: int = 42) -> DataFrame:
     """Assign every clean line to one part by normalised weights, repeatably."""
-    c = clean_log(spark, data_dir)
+    c = clean_log(spark, data_dir, "src_file", "line_no")
     return c.select("src_file", "line_no", sampling.split_parts(weights, seed, ["src_file", "line_no"]).alias("part"))
 
 
 def query_host_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per url host (text before the first '/'), also with thousands separators."""
-    c = clean_log(spark, data_dir).select(F.substring_index("url", "/", 1).alias("host"))
+    c = clean_log(spark, data_dir, "url").select(F.substring_index("url", "/", 1).alias("host"))
     counts = c.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("host", "n", F.format_number("n", 0).alias("n_text"))
 
@@ -261,7 +267,7 @@ def user_query_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are de-duplicated on (userid, word) first, which spreads a dominant
     user over many tasks; each user's list then holds distinct words only.
     """
-    pairs = clean_log(spark, data_dir).select("userid", "word").distinct()
+    pairs = clean_log(spark, data_dir, "userid", "word").select("userid", "word").distinct()
     sets = pairs.groupBy("userid").agg(F.sort_array(F.collect_list("word")).alias("words"))
     return sets.select("userid", "words", F.size("words").alias("n_words"), F.get("words", 0).alias("first_word"))
 
@@ -269,7 +275,7 @@ def user_query_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_search_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed fold per user: searches, best ranking, largest and mean search index.
     All four are mergeable, so Spark combines them map-side before the shuffle."""
-    c = clean_log(spark, data_dir)
+    c = clean_log(spark, data_dir, "userid", "ranking", "searchindex")
     return c.groupBy("userid").agg(
         F.count(F.lit(1)).alias("n"), F.min("ranking").alias("min_ranking"),
         F.max("searchindex").alias("max_searchindex"), F.avg("searchindex").cast("double").alias("mean_searchindex"))
@@ -277,10 +283,28 @@ def user_search_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table function over the clean log: one row per query token with its 0-based position."""
-    c = clean_log(spark, data_dir).select("src_file", "line_no", query_tokens().alias("toks"))
+    c = clean_log(spark, data_dir, "src_file", "line_no", "word").select("src_file", "line_no", query_tokens().alias("toks"))
     return extensions.positions(c, "toks", "pos", "token", keep=["src_file", "line_no"])
 
 
+def query_log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered log file: rows delivered, distinct lines, line numbers missing below
+    the largest one, and how many lines cleaning accepts, repairs or refuses.
+
+    Lines are counted per outcome before they meet, so one shuffle carries a short
+    row per line and a second one sums per file.
+    """
+    lines = (classify_split(parse_once(with_fields(read_raw_log(spark, data_dir))))
+             .groupBy("src_file", "line_no", "reason", "repaired").agg(F.count(F.lit(1)).alias("copies")))
+    numbered = F.count_if(F.col("line_no") >= 1)
+    return lines.groupBy("src_file").agg(
+        F.sum("copies").alias("delivered"), F.count(F.lit(1)).alias("lines"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - numbered).alias("missing"),
+        F.count_if(F.col("reason").isNull()).alias("clean"), F.count_if(F.col("repaired")).alias("repaired"),
+        F.count_if(F.col("reason") == "too_few_fields").alias("too_few_fields"),
+        F.count_if(F.col("reason") == "bad_pair").alias("bad_pair"))
+
+
 def pipe_query_lines(spark: SparkSession, data_dir: str,
                      command: tuple[str, ...] = extensions.DEFAULT_PIPE_COMMAND) -> DataFrame:
     """Every raw log line passed through an external line-by-line command."""
@@ -308,7 +332,7 @@ laid_out AS (
 paired AS (
   SELECT *, string_split(pair, ' ')[1] AS rk, string_split(pair, ' ')[2] AS si FROM laid_out),
 classified AS (
-  SELECT src_file, line_no, line, f[1] AS createtime, f[2] AS userid, word, url, nf,
+  SELECT src_file, line_no, line, f[1] AS createtime, f[2] AS userid, word, url, nf, f5,
          CASE WHEN regexp_full_match(rk, '[0-9]+') THEN try_cast(rk AS INTEGER) END AS ranking,
          CASE WHEN regexp_full_match(si, '[0-9]+') THEN try_cast(si AS INTEGER) END AS searchindex
   FROM paired),
@@ -318,6 +342,17 @@ clean AS (
   WHERE nf >= 5 AND ranking IS NOT NULL AND searchindex IS NOT NULL)
 """
 
+DELIVERY_AUDIT_SQL = "WITH " + CLASSIFIED_LOG_CTE + """,
+d AS (SELECT src_file, count(*) AS delivered FROM query_log_raw GROUP BY 1),
+l AS (SELECT *, ranking IS NOT NULL AND searchindex IS NOT NULL AS paired FROM classified)
+SELECT l.src_file, any_value(d.delivered) AS delivered, count(*) AS lines,
+       greatest(max(line_no), 0) - count(*) FILTER (line_no >= 1) AS missing,
+       count(*) FILTER (nf >= 5 AND paired) AS clean,
+       count(*) FILTER (nf >= 5 AND paired AND f5 <> '') AS repaired,
+       count(*) FILTER (nf < 5) AS too_few_fields, count(*) FILTER (nf >= 5 AND NOT paired) AS bad_pair
+FROM l JOIN d ON l.src_file = d.src_file GROUP BY 1
+"""
+
 STAGE_SQL = r"""
 WITH raw_distinct AS (SELECT DISTINCT src_file, line_no, line FROM query_log_raw),
 split_lines AS (
@@ -411,6 +446,7 @@ REFERENCE_SQL = {
     "query_log_stage": STAGE_SQL,
     "query_log_clean": CLEAN_SQL,
     "query_log_rejects": REJECTS_SQL,
+    "query_log_delivery_audit": DELIVERY_AUDIT_SQL,
     "top_words_per_search_index": TOP_WORDS_SQL,
     "query_word_frequency_ranking": WORD_FREQUENCY_SQL,
     "query_log_hot_users": HOT_USERS_SQL,
