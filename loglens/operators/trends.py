@@ -30,19 +30,25 @@ def period_totals(df: DataFrame, keys: Sequence[str], ts_col: str, amount_col: s
             .agg(F.sum(amount_col).cast(total_type).alias("cur")))
 
 
-def gap_free_series(totals: DataFrame, keys: Sequence[str], seconds: int, total_type: str = "decimal(38,2)",
-                    last_period: Column | None = None) -> DataFrame:
+def gap_free_series(totals: DataFrame, keys: Sequence[str], seconds: int, total_type: str = "decimal(38,2)") -> DataFrame:
     """Every period from each key's first period to the last period of the whole
-    input (or ``last_period``), with ``cur`` 0 where the key had no rows and
-    ``first`` marking the key's first period."""
-    last = last_period if last_period is not None else totals.agg(F.max("period_start")).scalar()
-    firsts = totals.groupBy(*keys).agg(F.min("period_start").alias("_ll_first"))
-    grid = firsts.select(*keys, "_ll_first", F.explode(F.sequence(
-        F.col("_ll_first"), last, F.expr(f"INTERVAL {int(seconds)} SECONDS"))).alias("period_start"))
-    joined = grid.join(totals, [*keys, "period_start"], "left")
-    return joined.select(*keys, "period_start",
-                         F.coalesce(F.col("cur"), F.lit(0).cast(total_type)).cast(total_type).alias("cur"),
-                         (F.col("period_start") == F.col("_ll_first")).alias("first"))
+    input, with ``cur`` 0 where the key had no rows and ``first`` marking the key's
+    first period.  A null key is a key of its own.
+
+    Each total fills the periods up to the key's next one.  The last period is taken
+    over whole rows of ``totals``, so that Spark sums the input once for both uses.
+    """
+    step = F.expr(f"INTERVAL {int(seconds)} SECONDS")
+    last = totals.agg(F.max(F.struct("period_start", *[c for c in totals.columns if c != "period_start"]))
+                      .getField("period_start")).scalar()
+    w = Window.partitionBy(*keys).orderBy("period_start")
+    until = F.coalesce(F.lead("period_start").over(w) - step, last)
+    spans = totals.select(*keys, "cur", F.row_number().over(w).alias("_nth"), F.col("period_start").alias("_from"),
+                          until.alias("_until"))
+    filled = spans.select(*keys, "cur", "_nth", F.posexplode(F.sequence("_from", "_until", step)).alias("_gap", "period_start"))
+    return filled.select(*keys, "period_start",
+                         F.when(F.col("_gap") == 0, F.coalesce("cur", F.lit(0))).otherwise(F.lit(0)).cast(total_type).alias("cur"),
+                         ((F.col("_nth") == 1) & (F.col("_gap") == 0)).alias("first"))
 
 
 def with_change(series: DataFrame, keys: Sequence[str], first_sight_prev: str = "zero") -> DataFrame:
