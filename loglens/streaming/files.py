@@ -41,6 +41,30 @@ def stream_file_word_count(spark: SparkSession, inbox: str, run_dir: str | None
     return h.groupBy("period_start", "word").agg(F.sum("n").cast("long").alias("n"))
 
 
+def archive_files(spark: SparkSession, inbox: str, glob: str, published: str, archive_dir: str) -> None:
+    """Move the inbox files that ``published`` lists to ``archive_dir``, below their full
+    path.  A file changed since it was published stays; a name archived before gets the
+    file's time of change as a suffix.  Only what lies in the inbox reaches the driver."""
+    present = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(inbox).select(
+        "path", F.unix_millis("modificationTime").alias("changed"), F.col("_metadata.file_path").alias("listed"))
+    done = sinks.read_history(spark, published, PUBLISHED_SCHEMA).select(
+        F.col("path").alias("listed"), F.unix_millis("modified").alias("changed")).distinct()
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    for row in present.join(done, ["listed", "changed"], "left_semi").collect():
+        source = path_of(row.path)
+        files = source.getFileSystem(conf)
+        target = path_of(archive_dir + source.toUri().getPath())
+        if files.exists(target):
+            target = path_of(f"{target}.{row.changed}")
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+
+PUBLISHED_SCHEMA = StructType([StructField("path", StringType()), StructField("modified", TimestampType())])
+
+
 def stream_file_relay(spark: SparkSession, inbox: str, archive_dir: str, topic_dir: str | None = None,
                       bootstrap_servers: str | None = None, topic: str = "transactions",
                       name_glob: str = "*transaction*", run_dir: str | None = None) -> DataFrame:
@@ -49,22 +73,34 @@ def stream_file_relay(spark: SparkSession, inbox: str, archive_dir: str, topic_d
 
     With ``bootstrap_servers`` the messages go to a Kafka topic; otherwise they
     are appended to the message folder ``topic_dir``.  The checkpoint records
-    which files were published, so a restart publishes no file twice.
+    which files were published, so a restart publishes no file twice.  Files move
+    once all their batches are committed; those that a stopped run left are moved by
+    the next one.  Files without lines publish nothing and stay.
     Returns the published messages read back.
     """
     run = run_dir or new_run_dir(spark, "file_relay")
-    lines = sources.text_files(spark, inbox, glob=name_glob, archive_dir=archive_dir)
-    messages = lines.select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
-    checkpoint = f"{run}/checkpoint"
+    out, published = topic_dir or f"{run}/topic", f"{run}/published"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            messages = batch.select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
+            if bootstrap_servers is not None:
+                (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                 .option("topic", topic).save())
+            else:
+                sinks.write_batch(messages, out, batch_id)
+            sinks.write_batch(batch.select("path", "modified").distinct(), published, batch_id)
+        finally:
+            batch.unpersist()
+
+    lines = sources.text_files(spark, inbox, glob=name_glob)
+    sinks.run_available(lines.writeStream.foreachBatch(publish), f"{run}/checkpoint", output_mode="append")
+    archive_files(spark, inbox, name_glob, published, archive_dir)
+    messages = StructType([StructField("key", StringType()), StructField("value", StringType())])
     if bootstrap_servers is not None:
-        (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-         .option("topic", topic).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .start().awaitTermination())
-        return messages.sparkSession.createDataFrame([], "value string")
-    out = topic_dir or f"{run}/topic"
-    sinks.run_available(messages.writeStream.foreachBatch(sinks.history_writer(out)), checkpoint,
-                        output_mode="append")
-    return sinks.read_history(spark, out, messages.schema).select("value")
+        return spark.createDataFrame([], messages).select("value")
+    return sinks.read_history(spark, out, messages).select("value")
 
 
 CLEAN_SCHEMA = StructType([

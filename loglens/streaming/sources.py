@@ -53,21 +53,17 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return raw.select(F.col("timestamp").alias("recv_ts"), F.col("value").alias("line"))
 
 
-def text_files(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None,
-               archive_dir: str | None = None) -> DataFrame:
-    """Lines of text files arriving in ``folder``: ``path``, ``line``.
-
-    Files already present are read too, each file exactly once.  With
-    ``archive_dir`` every fully processed file is moved there.
-    """
+def text_files(spark: SparkSession, folder: str, glob: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder``: ``path``, ``line`` and the file's
+    time of change, ``modified``.  Files already present are read too, each exactly once."""
     reader = spark.readStream.format("text")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"),
+                                      F.col("_metadata.file_modification_time").alias("modified"))
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str],

@@ -138,14 +138,14 @@ def test_file_relay_publishes_once_and_archives(spark, tmp_dir):
     archive = os.path.join(tmp_dir, "archive")
     got = sorted(r.value for r in files.stream_file_relay(spark, inbox, archive, run_dir=run).collect())
     assert got == ["a,1", "a,1", "b,2"]
+    assert os.listdir(inbox) == ["notes-00.txt"]
     with open(os.path.join(inbox, "transaction-01.txt"), "w") as f:
         f.write("c,3\n")
     again = sorted(r.value for r in files.stream_file_relay(spark, inbox, archive, run_dir=run).collect())
     assert again == ["a,1", "a,1", "b,2", "c,3"]
-    assert os.path.exists(os.path.join(inbox, "notes-00.txt"))
+    assert os.listdir(inbox) == ["notes-00.txt"]
     archived = [f for _, _, fs in os.walk(archive) for f in fs if f.startswith("transaction")]
-    assert "transaction-00.txt" in archived
-    assert not os.path.exists(os.path.join(inbox, "transaction-00.txt"))
+    assert sorted(archived) == ["transaction-00.txt", "transaction-01.txt"]
 
 
 def test_log_file_stream_counts_each_file_once(spark, tmp_dir):
