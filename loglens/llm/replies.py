@@ -69,60 +69,15 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     state = links.select("conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth"),
                          F.lit(True).alias("open"))
     while True:
-        upper = state.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
+        upper = state.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"),
+                             F.col("open").alias("_open"))
         looked = state.where("open").join(upper, ["conv_id", "top"], "left").select(
             "conv_id", "turn", F.coalesce("_top", "top").alias("top"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_top").isNotNull().alias("open"))
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.coalesce("_open", F.lit(False)).alias("open"))
         state = stored(state.where("NOT open").unionByName(looked), "reply-chains")
         if state.where("open").isEmpty():
             break
     placed = state.drop("open").join(links, ["conv_id", "turn"])
-    return (messages.select("conv_id", "turn", F.explode(_lines(F.col("text"))).alias("_line"))
-            .select("conv_id", "turn", F.regexp_count(marks, F.lit(">")).alias("level"), words.alias("_words"))
-            .where("_words <> ''")
-            .select("conv_id", "turn", "level", F.xxhash64("_words").alias("passage"), F.length("_words").alias("chars")))
-
-
-def link_replies(messages: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turn`` of every message that quotes an earlier one of its
-    discussion, and ``reply_to``, that message's turn.
-
-    The outermost quote level with a known passage decides; of its sources the one
-    with most quoted characters wins, then the later one.  A passage that several
-    messages wrote belongs to the first of them, so a common phrase gives one link
-    per quote, not one per pair.
-    """
-    passages = _passages(messages.where("conv_id IS NOT NULL AND turn IS NOT NULL"))
-    written = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quoted = passages.where("level > 0").join(written, ["conv_id", "passage"]).where("source < turn")
-    votes = quoted.groupBy("conv_id", "turn", "level", "source").agg(F.sum("chars").alias("chars"))
-    return votes.groupBy("conv_id", "turn").agg(
-        F.max_by("source", F.struct(-F.col("level"), "chars", "source")).alias("reply_to"))
-
-
-def reply_threads(messages: DataFrame) -> DataFrame:
-    """Messages (``conv_id``, ``turn``, ``role``, ``text``) as reply-ordered
-    conversations, one row per message.
-
-    ``text`` loses its quotes.  ``reply_to`` is the turn it answers (null if it quotes
-    nothing known), ``thread`` the turn that its chain of replies starts from, and
-    ``depth`` its place in that chain; a thread reads in the order of ``depth, turn``.
-    A null text is empty.  Rows without ``conv_id`` or ``turn`` stay, without links;
-    rows that share both have the same links.  Other columns are ignored.
-    """
-    links = stored(link_replies(messages), "reply-links")
-    # each round doubles how far up its chain a message sees
-    above = links.select("conv_id", "turn", F.col("reply_to").alias("top"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        upper = above.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_depth"))
-        joined = above.join(upper, ["conv_id", "top"], "left")
-        above = stored(joined.select("conv_id", "turn", F.coalesce("_top", "top").alias("top"),
-                                     (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-                                     F.col("_top").isNotNull().alias("moved")), "reply-chains")
-        if above.where("moved").isEmpty():
-            break
-        above = above.drop("moved")
-    placed = above.drop("moved").join(links, ["conv_id", "turn"])
     return (messages.select("conv_id", "turn", "role", "text").join(placed, ["conv_id", "turn"], "left")
             .select("conv_id", F.coalesce("top", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn",
                     "reply_to", "role", own_text(F.col("text")).alias("text")))
