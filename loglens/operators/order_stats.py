@@ -106,6 +106,23 @@ def median(values: DataFrame, value_col: str) -> DataFrame:
                                 F.max("n").cast("long").alias("n"))
 
 
+def median_of_longs(values: DataFrame, value_col: str) -> DataFrame:
+    """Exact median of 64-bit integers (nulls ignored) and their count ``n``.
+
+    Repeated values are counted first; a running total over the counts then finds the
+    middle ranks.  One task sees a row per occupied block of 65,536 consecutive values,
+    which suits values that lie together, such as prices in cents.
+    """
+    counts = values.where(F.col(value_col).isNotNull()).groupBy(F.col(value_col).cast("long").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    n = F.coalesce(counts.agg(F.sum("c")).scalar(), F.lit(0))
+    upto = running_total_int_key(counts, "v", "c", "upto").withColumn("n", n)
+    holds = lambda rank: (F.col("upto") >= rank) & (F.col("upto") - F.col("c") < rank)
+    middle = F.array(*[F.when(holds(F.expr(rank)), F.col("v").cast("double")) for rank in ("(n + 1) div 2", "n div 2 + 1")])
+    return upto.select(F.explode(middle).alias("v"), "n").agg(
+        F.avg("v").alias("median"), F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n"))
+
+
 def kth_smallest(values: DataFrame, value_col: str, k: int | None = None) -> DataFrame:
     """The k-th smallest value (1-based, repeats counted); by default the first
     decile ``k = (n + 9) div 10``.  Null when ``k`` is outside ``1..n``."""

@@ -32,6 +32,17 @@ def exact_median_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_stats.median(valid_numbers(spark, data_dir), "value")
 
 
+def lineitem_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of all line prices in whole cents, and their number.  A price is read
+    as its decimal text; null, NaN and infinite ones are left out."""
+    text = read_table(spark, data_dir, "lineitem").select(F.col("l_extendedprice").cast("string").alias("price"))
+    cents = F.col("price").try_cast("decimal(38,2)") * 100
+    # finite prices beyond 64 bits keep their side of the median
+    far = F.when(F.col("price").startswith("-"), F.lit(-2**63)).otherwise(F.lit(2**63 - 1))
+    finite = F.col("price").rlike("[0-9]")
+    return order_stats.median_of_longs(text.where(finite).select(F.coalesce(cents.try_cast("long"), far).alias("cents")), "cents")
+
+
 def kth_smallest_number(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """The k-th smallest valid integer (default: the first decile rank)."""
     return order_stats.kth_smallest(valid_numbers(spark, data_dir), "value", k)
@@ -155,6 +166,10 @@ valid AS (
 """
 
 REFERENCE_SQL = {
+    "lineitem_price_median": """
+        WITH p AS (SELECT CAST(CAST(CAST(l_extendedprice AS VARCHAR) AS DECIMAL(38,2)) * 100 AS BIGINT) AS cents FROM lineitem
+                   WHERE isfinite(CAST(l_extendedprice AS DOUBLE)))
+        SELECT median(cents) AS median, count(*) AS n FROM p""",
     "exact_median_numbers": "WITH " + VALID_NUMBERS_CTE +
         "SELECT CAST(median(value) AS DOUBLE) AS median, count(value) AS n FROM valid",
     "kth_smallest_number": "WITH " + VALID_NUMBERS_CTE + """,
@@ -203,6 +218,7 @@ REFERENCE_SQL = {
 # the jobs of this module, in the order a reader meets them
 JOBS = [
     "exact_median_numbers",
+    "lineitem_price_median",
     "kth_smallest_number",
     "number_bucket_histogram",
     "cumulative_bucket_counts",

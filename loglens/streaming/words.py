@@ -10,9 +10,9 @@ arrives and a resumed stream gives the same result as a fresh run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import tokens, utf8_text
@@ -58,9 +58,10 @@ def period_word_counts(lines: DataFrame, ts_col: str, seconds: int) -> DataFrame
 
 def run_additive_query(spark: SparkSession, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame],
                        keys: Sequence[str], sums: Sequence[str], run_dir: str, skip_empty: bool = False, extra=(),
-                       once: Sequence[str] = ()) -> DataFrame:
+                       once: Sequence[str] = (), folds: Mapping[str, Callable[[str], Column]] | None = None) -> DataFrame:
     """Run a stream whose batches only add to the sums of their ``keys``, and return
-    the sums over all batches.
+    the sums over all batches.  ``folds`` names further columns with the aggregate, such
+    as a minimum, that merges them.
 
     ``summarize`` turns a batch's rows into its ``keys`` and ``sums``.  With ``once``,
     rows that share these columns count once, in whichever batch they come.
@@ -74,8 +75,9 @@ def run_additive_query(spark: SparkSession, stream: DataFrame, summarize: Callab
     sinks.run_available(stream.writeStream.foreachBatch(lambda df, i: write(df, i, summarize)),
                         f"{run_dir}/checkpoint", output_mode="append")
     schema = summarize(stream).schema
-    total = sinks.read_history(spark, history, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    return total.select(*keys, *[F.col(c).cast(schema[c].dataType).alias(c) for c in sums])
+    merged = dict.fromkeys(sums, F.sum) | dict(folds or {})
+    total = sinks.read_history(spark, history, schema).groupBy(*keys).agg(*[merge(c).alias(c) for c, merge in merged.items()])
+    return total.select(*keys, *[F.col(c).cast(schema[c].dataType).alias(c) for c in merged])
 
 
 def run_update_query(spark: SparkSession, stream: DataFrame, keys: Sequence[str], values: Sequence[str],
