@@ -151,7 +151,8 @@ class SpanModel:
 
 
 def train(docs: DataFrame, sample: int = 4000, precision: float = 0.95, seed: int = 11) -> SpanModel:
-    """Fit on at most ``sample`` texts with digits or an "@", picked by hash.
+    """Fit on at most ``sample`` different texts with digits or an "@", those of the
+    smallest hashes.  Only hashes are compared over all texts.
 
     Strict spans, rewritten in looser forms in their own surroundings, are the
     positive rows; spoiled copies of them and proposed spans that no strict pattern
@@ -159,8 +160,10 @@ def train(docs: DataFrame, sample: int = 4000, precision: float = 0.95, seed: in
     the lowest score from which ``precision`` holds.  A kind without such a score, or
     an empty sample, accepts nothing beyond strict spans.
     """
-    rows = (docs.select("text").where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h"))
-            .orderBy("h").limit(sample).select(F.expr("text")).toLocalIterator())
+    texts = docs.select("text", F.xxhash64("text").alias("h")).where(F.col("text").rlike("[0-9@]"))
+    last = texts.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    picked = texts.where(F.col("h") <= last) if last is not None else texts.limit(0)
+    rows = picked.dropDuplicates(["h"]).orderBy("h").limit(sample).select("text").toLocalIterator()
     r = random.Random(seed)
     x, y = [], []
     for (text,) in rows:
