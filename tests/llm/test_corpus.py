@@ -179,6 +179,24 @@ def test_page_text_and_url_differencing(spark):
     assert pages.main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<form action=x><nav>menu</nav><article><p>{}</article><label>Name</label><button>Send</button></form>",
+    "<div class='layout has-sidebar'><article>{}</article><div class=sidebar><article>Teaser</article></div></div>",
+    "<div class='page widget'><article>{}</article></div><footer>f</footer>",
+    "<main><div class=widget-area><article>{}</article></div></main>",
+    "<article><p class=notice>Note<p>{}</article>",
+    "<article><ul><li class=share>Share<ul><li>x</ul><li>{}</ul></article>",
+    "<article><div><p class=ad>Buy</div>{}</article>",
+    "<main><p>{}</p><section id=comments><article>First!</article></section></main>"])
+def test_furniture_takes_no_article_with_it(page):
+    assert pages.blocks(page.format("A text to keep"))[0] == ["A text to keep"]
+
+
+def test_pages_without_article_keep_text_in_layout_elements():
+    page = "<head><title>t</title><body><form><div class=no-sidebar><p>One<p class=ad>Buy<p>Two</div></form>"
+    assert pages.blocks(page) == ([], ["One", "Two"])
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     r = random.Random(2)
     for _ in range(300):
