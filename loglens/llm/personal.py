@@ -44,6 +44,7 @@ _HINTS = {
     "card": ("card", "visa", "credit", "payment", "account"), "phone": ("tel", "phone", "call", "mobile", "fax"),
 }
 _AROUND = 30
+_DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
 
 
 def passes_checksum(digits: str) -> bool:
@@ -91,6 +92,18 @@ def proposed_spans(text: str) -> list[tuple[int, str, int]]:
     return out
 
 
+def refuted(kind: str, span: str) -> bool:
+    """Whether a check rules out that a proposed span is such a datum."""
+    if kind == "email":
+        return not re.search(r"[A-Za-z]{2}$", span)  # no top-level domain ends in a digit
+    if kind == "ip":
+        return any(int(g) > 255 for g in re.findall("[0-9]+", span))
+    digits = "".join(c for c in span if c in "0123456789")
+    if kind == "card":
+        return not (12 <= len(digits) <= 19 and passes_checksum(digits))
+    return not 9 <= len(digits.removeprefix("00")) <= 15 or bool(_DATE.search(span))
+
+
 def features(text: str, start: int, kind: str, end: int) -> list[float]:
     """Form of a span and its surroundings."""
     span = text[start:end]
@@ -136,10 +149,10 @@ class SpanModel:
     thresholds: dict[str, float]
 
     def accepted(self, text: str, strict: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-        """Proposed spans that score enough and touch no strict span; of those that
-        overlap, the best stays."""
+        """Proposed spans that no check refutes, that score enough and touch no strict
+        span; of those that overlap, the best stays."""
         found = [s for s in proposed_spans(text) if self.thresholds.get(s[1], 2) <= 1
-                 and not any(s[0] < e and b < s[2] for b, _, e in strict)]
+                 and not any(s[0] < e and b < s[2] for b, _, e in strict) and not refuted(s[1], text[s[0]:s[2]])]
         if not found or self.trees is None:
             return []
         out: list[tuple[int, str, int]] = []
@@ -155,8 +168,9 @@ def train(docs: DataFrame, sample: int = 4000, precision: float = 0.95, seed: in
     smallest hashes.  Only hashes are compared over all texts.
 
     Strict spans, rewritten in looser forms in their own surroundings, are the
-    positive rows; spoiled copies of them and proposed spans that no strict pattern
-    confirms are the negative ones.  A third of the rows sets each kind's threshold:
+    positive rows; spoiled copies of them and proposed spans that a check refutes are
+    the negative ones.  Other proposed spans may be real data in just those looser
+    forms, so they teach nothing.  A third of the rows sets each kind's threshold:
     the lowest score from which ``precision`` holds.  A kind without such a score, or
     an empty sample, accepts nothing beyond strict spans.
     """
@@ -173,11 +187,11 @@ def train(docs: DataFrame, sample: int = 4000, precision: float = 0.95, seed: in
                 near = text[max(0, start - 100):start] + variant + text[end:end + 100]
                 for s in proposed_spans(near):
                     if s[1] == kind and s[0] <= min(start, 100) + 2 and s[2] >= min(start, 100) + len(variant) - 2 \
-                            and not (kind == "email" and not truth):
+                            and (truth or kind == "phone" or kind != "email" and refuted(kind, near[s[0]:s[2]])):
                         x.append(features(near, *s))
                         y.append(truth)
         for s in proposed_spans(text):
-            if not any(s[0] < e and b < s[2] for b, _, e in strict):
+            if refuted(s[1], text[s[0]:s[2]]) and not any(s[0] < e and b < s[2] for b, _, e in strict):
                 x.append(features(text, *s))
                 y.append(0)
     if not x or not 0 < sum(y) < len(y):

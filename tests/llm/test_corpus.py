@@ -159,6 +159,32 @@ def test_strict_spans_match_plain_patterns():
     assert len(personal.strict_spans("9" * 200_000 + "a" * 200_000)) == 0  # linear on long runs
 
 
+def test_loosely_written_data_is_found_where_it_is_common(spark):
+    r = random.Random(12)
+    n = lambda k: "".join(r.choice("0123456789") for _ in range(k))
+
+    def card():
+        start = "4" + n(14)
+        return next(start + d for d in "0123456789" if personal.passes_checksum(start + d))
+
+    made, loose = [], {}
+    for i in range(900):  # made-up addresses and numbers, two thirds of them in looser forms
+        c = card()
+        strict, free = [(f"ann{n(2)}@mail.example", f"bo{n(2)} (at) mail.example"), ("10.20.30." + str(r.randint(1, 255)), "10[.]20[.]30[.]7"),
+                        (c, "/".join(c[j:j + 4] for j in range(0, 16, 4))), (f"+1 (5{n(2)}) 555-{n(4)}", f"(5{n(2)}) 555-{n(4)}")][i % 4]
+        if i % 3:
+            loose[i] = (personal.KINDS[i % 4], free)
+        made.append((i, f"{sentence(r, 8)} {free if i % 3 else strict} {sentence(r, 8)} on 2024-05-{r.randint(10, 28)} 10:30"))
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    hits = dict.fromkeys(personal.KINDS, 0)
+    for row in personal.find_personal_data(docs, personal.train(docs)).collect():
+        spans = [(k, row.text[int(a):int(b)]) for k, a, b in (s.split(":") for s in row.spans.split(",") if s)]
+        assert len(spans) <= 1
+        if row.doc_id in loose:
+            hits[loose[row.doc_id][0]] += loose[row.doc_id] in spans
+    assert min(hits.values()) > 0.9 * len(loose) / 4
+
+
 def test_quality_network_tells_noise_from_prose(spark):
     r = random.Random(5)
     made = [(i, sentence(r, 60) if i % 2 else "".join(r.choice("#$%&|0") for _ in range(300)), i % 2) for i in range(300)]
