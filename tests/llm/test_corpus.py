@@ -260,3 +260,13 @@ def test_replies_are_linked_through_nested_quotes(spark):
     assert got == {(1, 0): (0, 0, None, "How are trees cut?"), (1, 1): (1, 0, None, "Unrelated"), (1, 2): (0, 1, 0, "By saw."),
                    (1, 3): (0, 2, 2, "Thanks"), (2, 0): (0, 0, None, "What?"), (None, 1): (1, 0, None, "")}
     assert replies.reply_threads(df.limit(0)).count() == 0
+
+
+def test_signatures_and_repeated_lines_do_not_move_a_reply(spark):
+    sign = "Thanks a lot to all of you!\nAnn of the gardening club"
+    quote = lambda t: "".join(f"> {line}\n" for line in t.split("\n"))
+    # a made-up discussion in which Ann signs every message
+    texts = [f"Hello\n{sign}", f"Oaks?\n{sign}", f"Yes\nNo\n{sign}", f"No\nYes\n{sign}", quote(f"Oaks?\n{sign}") + "Old ones",
+             quote("Yes\nNo") + "Which?", quote(f"Oaks?\n[...]\n{sign}") + "Young ones", quote(sign) + "Welcome", "> Never said\nWhat?"]
+    df = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "conv_id long, turn long, text string")
+    assert {r.turn: r.reply_to for r in replies.link_replies(df).collect()} == {4: 1, 5: 2, 6: 1, 7: 3}
