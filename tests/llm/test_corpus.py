@@ -223,6 +223,22 @@ def test_pages_without_article_keep_text_in_layout_elements():
     assert pages.blocks(page) == ([], ["One", "Two"])
 
 
+@pytest.mark.parametrize("parts", [1, 3, 40])
+def test_template_text_goes_wherever_a_host_is_cut(spark, parts):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        own = [i // 3 if i < 12 else i for i in range(30)]  # the first pages have copies
+        made = [(i, f"http://h{i // 15}/{i:02}", f"<div>Site</div><p>Text {n}</p><p>Write to us</p>") for i, n in enumerate(own)]
+        df = spark.createDataFrame([*made, (99, "http://z/", "<p>Alone")], "page_id long, url string, html string")
+        got = {r.page_id: r.text for r in pages.main_text(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {i: f"Text {n}" for i, n in enumerate(own)} | {99: "Alone"}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     r = random.Random(2)
     for _ in range(300):
