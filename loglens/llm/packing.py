@@ -16,11 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.llm import text
+from loglens.llm.storage import stored
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
                 "window_tokens long, step_group long")
+_TASK_BITS = 36  # a sequence id is the task's number, then the window's in the task
 _NAMES = [x.split()[0] for x in PIECE_SCHEMA.split(", ")]
 
 
@@ -28,12 +31,12 @@ class Packer:
     """Windows of one task.  Holds what is left of documents until it is packed;
     ``flush_tokens`` bounds it."""
 
-    def __init__(self, sizes: tuple[int, ...], step_tokens: int, first_id: int):
+    def __init__(self, sizes: tuple[int, ...], first_id: int):
         self.sizes = sorted(sizes)
         self.tiers: list[list[tuple]] = [[] for _ in self.sizes]
         self.held = 0
         self.next_id = first_id
-        self.first_id, self.step_tokens, self.tokens_out = first_id, step_tokens, dict.fromkeys(self.sizes, 0)
+        self.windows_out = dict.fromkeys(self.sizes, 0)
         self.out: list[tuple] = []
 
     def _route(self, piece: tuple) -> None:
@@ -56,13 +59,11 @@ class Packer:
             self._route((doc_id, len(ids), at, ids[at:].copy()))
 
     def _emit(self, pieces: list[tuple], size: int) -> None:
-        # a step group holds one window size and the same number of tokens as any other
-        group = self.first_id + self.tokens_out[size] // self.step_tokens * len(self.sizes) + self.sizes.index(size)
-        self.tokens_out[size] += size
-        offset = 0
+        number, offset = self.windows_out[size], 0  # among the task's windows of this size
+        self.windows_out[size] += 1
         for doc_id, total, start, ids in pieces:
             crc = zlib.crc32(ids.astype("<u4"))
-            self.out.append((doc_id, start, len(ids), crc, total, self.next_id, offset, size, group))
+            self.out.append((doc_id, start, len(ids), crc, total, self.next_id, offset, size, number))
             offset += len(ids)
         self.next_id += 1
 
@@ -106,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = (25
     Every id lies in exactly one piece; ``offset`` counts from 0 in each
     ``sequence_id`` without gaps.  ``window_tokens`` is the window's size and
     ``step_group`` names windows of one size that make up one training step of
-    ``step_tokens``.  Each task packs the documents it reads, up to
+    ``step_tokens``; only the last group of each size can be smaller.  Each task packs the documents it reads, up to
     ``hold_tokens`` at a time, so nothing is shuffled and only a task's last
     windows can be short.  A null or empty text is its end token alone; null
     and repeated ids are packed row by row; other columns are ignored.
@@ -115,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = (25
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, packer = text.encoder(tokenizer), Packer(sizes, step_tokens, TaskContext.get().partitionId() << 36)
+        encoder, packer = text.encoder(tokenizer), Packer(sizes, TaskContext.get().partitionId() << _TASK_BITS)
         for batch in batches:
             for rows, texts in text.slices(batch):
                 ids, bounds = encoder.encode(texts)
@@ -127,7 +128,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, sizes: tuple[int, ...] = (25
         packer.pack(last=True)
         yield packer.drain()
 
-    return docs.select("doc_id", "text").mapInArrow(packed, PIECE_SCHEMA)
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(packed, PIECE_SCHEMA), "packed-pieces")
+    # number the windows of each size over all tasks
+    task = F.shiftright("sequence_id", _TASK_BITS)
+    counts = (pieces.where("offset = 0").groupBy(task.alias("task"), "window_tokens").agg(F.count("*").alias("n"))
+              .orderBy("window_tokens", "task").collect())
+    before, total = [], dict.fromkeys(sizes, 0)
+    for c in counts:
+        before.append((c.task, c.window_tokens, total[c.window_tokens], sorted(sizes).index(c.window_tokens)))
+        total[c.window_tokens] += c.n
+    firsts = docs.sparkSession.createDataFrame(before, "_task long, window_tokens long, _before long, _size long")
+    step = F.expr(f"(_before + step_group) * window_tokens div {step_tokens}")
+    return (pieces.withColumn("_task", task).join(F.broadcast(firsts), ["_task", "window_tokens"])
+            .withColumn("step_group", step * len(sizes) + F.col("_size")).select(*_NAMES))
 
 
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -94,6 +94,20 @@ def test_packing_covers_every_id_once_in_gapless_windows(spark):
     assert sum(sum(n for _, n, _ in w) < w[0][2] for w in windows.values()) <= docs.rdd.getNumPartitions()
 
 
+def test_step_groups_are_even_over_small_partitions(spark):
+    r = random.Random(7)
+    docs = spark.createDataFrame([(i, sentence(r, 400)) for i in range(120)], "doc_id long, text string").repartition(12)
+    pieces = packing.pack_documents(docs, text.tokenizer_file(), step_tokens=8192).where("offset = 0").collect()
+    tokens = {}
+    for p in pieces:
+        own = tokens.setdefault(p.window_tokens, {})
+        own[p.step_group] = own.get(p.step_group, 0) + p.window_tokens
+    assert sum(map(len, tokens.values())) == len({p.step_group for p in pieces}) > 4
+    assert all(n == 8192 for own in tokens.values() for _, n in sorted(own.items())[:-1])
+    assert all(n <= 8192 for own in tokens.values() for n in own.values())
+    assert sum(n < 8192 for own in tokens.values() for n in own.values()) <= len(tokens)
+
+
 @pytest.mark.parametrize(("k", "t"), [(3, 0.9), (5, 0.8), (1, 0.5)])
 @pytest.mark.parametrize("rare", [0, 4])
 def test_jaccard_groups_match_all_pairs(spark, k, t, rare):
