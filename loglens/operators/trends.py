@@ -63,8 +63,12 @@ def with_change(series: DataFrame, keys: Sequence[str], first_sight_prev: str =
     dtype = series.schema["cur"].dataType.simpleString()
     first_prev = F.lit(0).cast(dtype) if first_sight_prev == "zero" else F.col("cur")
     prev = F.when(F.col("first"), first_prev).otherwise(lagged).cast(dtype)
-    out = series.withColumn("prev", prev)
-    out = out.withColumn("change", (F.col("cur") - F.col("prev")).cast(dtype))
+    return with_direction(series.withColumn("prev", prev))
+
+
+def with_direction(series: DataFrame) -> DataFrame:
+    """Add ``change`` and ``direction`` to rows that have ``cur`` and ``prev``."""
+    out = series.withColumn("change", (F.col("cur") - F.col("prev")).cast(series.schema["cur"].dataType))
     return out.withColumn("direction", F.when(F.col("change") > 0, F.lit(1)).otherwise(F.lit(-1)))
 
 

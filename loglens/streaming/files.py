@@ -13,7 +13,7 @@ from loglens.plans import search_log
 from loglens.streaming import sinks, sources
 from loglens.workspace import new_run_dir
 
-# files carry their period start, in epoch seconds, in the folder name "period=<seconds>"
+# files carry their period start, in epoch seconds, in their path as "period=<seconds>"
 PERIOD_IN_PATH = r"period=(\d+)"
 
 

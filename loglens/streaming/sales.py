@@ -1,11 +1,11 @@
 """Sales-trend streams.
 
-The stream sums amounts per (sector, 30-second period) under a watermark,
-keeping running totals as state in the checkpoint; every batch writes the
-totals it changed into a history keyed by batch id.  The gap-free grid,
-changes, two-period trend and rankings are then computed from those totals by
-the same batch code as the stored-table jobs, so raw events never pass
-through a per-key function (one sector holds a large share of all sales).
+``stream_sales_change`` keeps the totals of each sector's periods as state in the
+checkpoint.  A batch writes the periods that it adds or changes, with the total of the period
+before, into a history keyed by batch id; a timer does so for sectors without sales.  The
+trend reports need no such live rows: their batches only store sums per sector and period,
+from which the same code as for stored tables computes trends and rankings.  Raw sales are
+summed before they reach a sector, as one sector holds a large share of them.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from loglens.operators import trends
 from loglens.plans import sales
 from loglens.sources.files import read_table
-from loglens.streaming import sources
-from loglens.streaming.words import run_additive_query
+from loglens.streaming import sources, state
+from loglens.streaming.words import run_additive_query, run_update_query
 from loglens.workspace import new_run_dir
 
 
@@ -51,10 +51,15 @@ def _changes(totals: DataFrame, first_sight_prev: str = "zero", seconds: int = s
 
 
 def stream_sales_change(spark: SparkSession, data_dir: str, host: str | None = None, port: int | None = None,
-                        run_dir: str | None = None) -> DataFrame:
-    """Every seen sector in every later period: total, previous, change, direction."""
-    c = _changes(stream_sector_totals(spark, data_dir, host, port, run_dir))
-    return c.select("sector_id", "period_start", "cur", "prev", "change", "direction")
+                        run_dir: str | None = None, seconds: int = sales.PERIOD_SECONDS) -> DataFrame:
+    """Every seen sector in every later period: total, previous, change, direction.  Run again
+    with the same ``run_dir`` it goes on from each sector's stored totals."""
+    run = run_dir or new_run_dir(spark, "sales_change")
+    lines = sales.parse_sales(sales_line_stream(spark, data_dir, host, port))
+    looked = sales.with_sectors(lines, read_table(spark, data_dir, "sector_map"))
+    series = run_update_query(spark, state.period_series(looked, "sector_id", "recv_ts", "amount", seconds),
+                              ["sector_id", "period_start"], ["cur", "prev"], run, output_mode="append")
+    return trends.with_direction(series.withColumn("prev", F.coalesce("prev", F.lit(0).cast("decimal(38,2)"))))
 
 
 def stream_sales_trend(spark: SparkSession, data_dir: str, host: str | None = None, port: int | None = None,

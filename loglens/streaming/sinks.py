@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
@@ -44,23 +47,6 @@ def history_writer(root: str, skip_empty: bool = False,
     return write
 
 
-def counting_once(write: Callable[..., None], seen: str, key: Sequence[str]) -> Callable[..., None]:
-    """Hand ``write`` only rows whose ``key`` no earlier row had, in this batch or in
-    one before.  The keys of each batch are stored under ``seen`` by batch id."""
-
-    def once(df: DataFrame, batch_id: int, *how) -> None:
-        keys = df.select(*key)
-        before = read_history(df.sparkSession, seen, keys.schema).where(F.col("batch_id") < batch_id).select(*key)
-        new = df.dropDuplicates(list(key)).join(before, list(key), "left_anti").persist()
-        try:
-            write_batch(new.select(*key), seen, batch_id)
-            write(new, batch_id, *how)
-        finally:
-            new.unpersist()
-
-    return once
-
-
 def read_history(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows written under ``root`` with their ``batch_id``; empty if none."""
     full = StructType(schema.fields + [StructField("batch_id", LongType())])
@@ -91,11 +77,20 @@ def compact_history(spark: SparkSession, root: str, schema: StructType, keys: Se
 
 def run_available(writer, checkpoint: str, query_name: str | None = None,
                   output_mode: str = "update") -> StreamingQuery:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+
+    State is kept in RocksDB, so that it may outgrow the executors' memory.
+    """
+    spark = SparkSession.active()
+    before = spark.conf.get(_STATE_STORE)
     w = writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    q = w.start()
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        q = w.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.parsing import tokens, utf8_text
 from loglens.operators import ranking
-from loglens.streaming import sinks, sources
+from loglens.streaming import sinks, sources, state
 from loglens.workspace import new_run_dir
 
 MESSAGE_KEY = ["topic", "part_no", "msg_offset"]
@@ -33,15 +33,22 @@ def socket_word_lines(spark: SparkSession, data_dir: str | None, host: str | Non
     return s.where(F.col("channel") == "words").select("recv_ts", "line")
 
 
-def topic_stream(spark: SparkSession, data_dir: str | None, topics: Sequence[str],
-                 bootstrap_servers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
-    """Messages of ``topics`` as ``ts, line`` with their ``MESSAGE_KEY``, redelivered
-    copies included.  Values are decoded as UTF-8 with bad bytes replaced by U+FFFD."""
+def message_stream(spark: SparkSession, data_dir: str | None, topics: Sequence[str],
+                   bootstrap_servers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+    """Messages of ``topics`` as they come, redelivered copies included: from a live broker
+    when ``bootstrap_servers`` is given, else replayed from the stored ``topic_messages``."""
     if bootstrap_servers is not None:
         m = sources.kafka_messages(spark, bootstrap_servers, list(topics), starting_offsets)
     else:
         m = sources.table_stream(spark, data_dir, "topic_messages")
-    m = m.where(F.col("topic").isin(list(topics)))
+    return m.where(F.col("topic").isin(list(topics)))
+
+
+def topic_stream(spark: SparkSession, data_dir: str | None, topics: Sequence[str],
+                 bootstrap_servers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+    """Messages of ``topics`` as ``ts, line`` with their ``MESSAGE_KEY``, redelivered
+    copies included.  Values are decoded as UTF-8 with bad bytes replaced by U+FFFD."""
+    m = message_stream(spark, data_dir, topics, bootstrap_servers, starting_offsets)
     return m.select(*MESSAGE_KEY, "ts", utf8_text("msg_value").alias("line"))
 
 
@@ -58,20 +65,22 @@ def period_word_counts(lines: DataFrame, ts_col: str, seconds: int) -> DataFrame
 
 def run_additive_query(spark: SparkSession, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame],
                        keys: Sequence[str], sums: Sequence[str], run_dir: str, skip_empty: bool = False, extra=(),
-                       once: Sequence[str] = (), folds: Mapping[str, Callable[[str], Column]] | None = None) -> DataFrame:
+                       once: Sequence[str] = (), folds: Mapping[str, Callable[[str], Column]] | None = None,
+                       horizon: str | None = None) -> DataFrame:
     """Run a stream whose batches only add to the sums of their ``keys``, and return
     the sums over all batches.  ``folds`` names further columns with the aggregate, such
     as a minimum, that merges them.
 
     ``summarize`` turns a batch's rows into its ``keys`` and ``sums``.  With ``once``,
-    rows that share these columns count once, in whichever batch they come.
+    rows that share these columns count once, in whichever batch they come, or only within
+    a ``horizon`` such as ``"1 day"`` (see :func:`state.first_deliveries`).
     Re-running with the same ``run_dir`` resumes from the checkpoint; a replayed
     batch overwrites its own part.
     """
-    history, seen = f"{run_dir}/history", f"{run_dir}/seen"
+    history = f"{run_dir}/history"
     write = sinks.history_writer(history, skip_empty, extra)
     if once:
-        write = sinks.counting_once(write, seen, once)
+        stream = state.first_deliveries(stream, once, horizon)
     sinks.run_available(stream.writeStream.foreachBatch(lambda df, i: write(df, i, summarize)),
                         f"{run_dir}/checkpoint", output_mode="append")
     schema = summarize(stream).schema
@@ -81,13 +90,13 @@ def run_additive_query(spark: SparkSession, stream: DataFrame, summarize: Callab
 
 
 def run_update_query(spark: SparkSession, stream: DataFrame, keys: Sequence[str], values: Sequence[str],
-                     run_dir: str, skip_empty: bool = False, extra=()) -> DataFrame:
-    """Run an update-mode aggregate to the end of its input and return, per key,
-    its latest values.  Re-running with the same ``run_dir`` resumes from the
+                     run_dir: str, skip_empty: bool = False, extra=(), output_mode: str = "update") -> DataFrame:
+    """Run a stream whose rows replace earlier ones of their ``keys`` to the end of its
+    input and return, per key, its latest values.  Re-running with the same ``run_dir`` resumes from the
     checkpoint and replays no finished batch."""
     history = f"{run_dir}/history"
     sinks.run_available(stream.writeStream.foreachBatch(sinks.history_writer(history, skip_empty, extra)),
-                        f"{run_dir}/checkpoint")
+                        f"{run_dir}/checkpoint", output_mode=output_mode)
     return sinks.latest_per_key(sinks.read_history(spark, history, stream.schema), keys, values)
 
 
@@ -101,12 +110,13 @@ def stream_socket_word_count(spark: SparkSession, data_dir: str, host: str | Non
 
 def stream_topic_word_count(spark: SparkSession, data_dir: str, topics: Sequence[str] = ("word_lines",),
                             bootstrap_servers: str | None = None, starting_offsets: str = "earliest",
-                            run_dir: str | None = None, seconds: int = 15) -> DataFrame:
-    """Word counts per 15-second period of broker messages, each message once."""
+                            run_dir: str | None = None, seconds: int = 15, horizon: str | None = None) -> DataFrame:
+    """Word counts per 15-second period of broker messages, each message once, or with a
+    ``horizon`` once within that time of its first delivery."""
     run = run_dir or new_run_dir(spark, "topic_word_count")
     return run_additive_query(spark, topic_stream(spark, data_dir, topics, bootstrap_servers, starting_offsets),
                               lambda lines: period_word_counts(lines, "ts", seconds), ["period_start", "word"], ["n"], run,
-                              once=MESSAGE_KEY)
+                              once=MESSAGE_KEY, horizon=horizon)
 
 
 def stream_event_body_word_count(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None,

@@ -92,23 +92,60 @@ def test_ad_blacklist(spark, tmp_dir):
     assert got == ["2 spark", "3 hive", "4", "5  hadoop"]
 
 
-def test_custom_state_matches_aggregation(spark, tmp_dir):
-    from loglens.functions.parsing import tokens
-    from loglens.streaming import sources, state
+def test_silent_sector_is_advanced_by_a_timer_and_after_a_restart(spark, tmp_dir):
+    from loglens.streaming import sales as sales_streams
+    from loglens.streaming import sinks
+
+    data, run = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "run")
+    spark.createDataFrame([("a", 1), ("b", 2)], "name string, sector_id int").write.parquet(os.path.join(data, "sector_map.parquet"))
+    # made-up sales lines for the test; sector 2 sells once, sector 1 sells on
+    _write_socket(spark, data, [(_at(5), "sales", "b,7.00"), (_at(10), "sales", "a,1.00"), (_at(120), "sales", "a,2.00")])
+    first = sales_streams.stream_sales_change(spark, data, run_dir=run)
+    got = {r.period_start: (r.cur, r.prev, r.direction) for r in first.where("sector_id = 2").collect()}
+    assert [got[_at(30 * i)] for i in range(5)] == [(7, 0, 1), (0, 7, -1), (0, 0, -1), (0, 0, -1), (0, 0, -1)] and len(got) == 5
+    batches = {r.batch_id for r in sinks.read_history(spark, f"{run}/history", first.select("sector_id", "period_start", "cur", "prev").schema)
+               .where("sector_id = 2 AND cur = 0").select("batch_id").collect()}
+    assert batches == {1}  # the batch without new rows that the clock started
+    _write_socket(spark, data, [(_at(200), "sales", "a,2.00"), (_at(65), "sales", "b,0.50"), (_at(-40), "sales", "b,3.00")])
+    resumed = sorted(map(tuple, sales_streams.stream_sales_change(spark, data, run_dir=run).collect()))
+    assert resumed == sorted(map(tuple, sales_streams.stream_sales_change(spark, data).collect()))
+    assert len([r for r in resumed if r[0] == 2]) == 9
+
+
+MESSAGES = "topic string, part_no int, msg_offset bigint, ts timestamp, msg_key string, msg_value binary"
 
-    data = os.path.join(tmp_dir, "data")
-    run = os.path.join(tmp_dir, "run")
-    _write_socket(spark, data, [(_at(1), "words", "a b a"), (_at(2), "words", "b")])
 
-    def counts():
-        lines = sources.table_stream(spark, data, "socket_lines").where(F.col("channel") == "words")
-        toks = lines.select(F.explode(tokens("line", " ")).alias("word"))
-        out = state.update_state_by_key(toks, ["word"], state.running_count, "word string, n long", "n long")
-        return words.run_update_query(spark, out, ["word"], ["n"], run)
+def test_device_outages_follow_late_messages(spark, tmp_dir):
+    from loglens.streaming import devices
 
-    assert {r.word: r.n for r in counts().collect()} == {"a": 2, "b": 2}
-    _write_socket(spark, data, [(_at(50), "words", "a c")])
-    assert {r.word: r.n for r in counts().collect()} == {"a": 3, "b": 2, "c": 1}
+    data, run = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "run")
+    path = os.path.join(data, "topic_messages.parquet")
+
+    def send(*rows):  # made-up messages for the test: offset, hour, device
+        spark.createDataFrame([("word_lines", 0, o, _at(round(h * 3600)), d, None) for o, h, d in rows], MESSAGES) \
+            .coalesce(1).write.mode("append").parquet(path)
+
+    def outages(run_dir=None):
+        found = devices.stream_device_outages(spark, data, run_dir=run_dir).collect()
+        hour = lambda t: t and (t - T0).total_seconds() / 3600
+        return sorted(((r.device, hour(r.silent_from), hour(r.silent_until), r.messages) for r in found), key=str)
+
+    send((1, 0, "a"), (2, 1, "a"), (2, 1, "a"), (3, 5, "a"), (4, 0, "b"), (5, 2, "b"), (6, 5, None))
+    assert outages(run) == [("a", 1, 5, 2), ("b", 2, None, 2)]
+    told = spark.read.parquet(f"{run}/history").where("status = 'silent'").collect()
+    assert [(r.device, r.messages) for r in told] == [("b", 2)]
+    send((7, 3, "a"), (8, 9, "b"), (9, 3.5, "b"), (2, 1, "a"))
+    expected = [("a", 5, None, 4), ("b", 3.5, 9, 3)]
+    assert outages(run) == expected and outages() == expected
+
+
+def test_redeliveries_within_a_horizon(spark, tmp_dir):
+    data, run = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "run")
+    for offsets in [(1, 2, 2), (2, 3), (1, 4)]:  # made-up messages for the test
+        rows = [("word_lines", 0, o, _at(-o * 9000), None, bytearray(b"a")) for o in offsets]
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.mode("append").parquet(os.path.join(data, "topic_messages.parquet"))
+        got = words.stream_topic_word_count(spark, data, run_dir=run, horizon="1 hour").collect()
+    assert [r.n for r in got] == [1] * 4
 
 
 def test_history_compaction_keeps_latest(spark, tmp_dir):
