@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,12 +85,26 @@ def shingle_hashes(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     return out, out_bounds
 
 
+class _Letters(dict):
+    """How a tokenizer rewrites each letter before it merges letters to tokens; a line
+    break for a letter that it takes apart."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        written = self.tokenizer.normalizer.normalize_str(chr(code)) if self.tokenizer.normalizer else chr(code)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(written) if self.tokenizer.pre_tokenizer else [(written, None)]
+        self[code] = pieces[0][0] if len(pieces) == 1 else "\n"
+        return self[code]
+
+
 class WordEncoder:
     """Token ids of whole texts by a vocabulary that drops white space.
 
-    White space then never affects a word's ids, so each distinct word is
-    encoded once and its ids are kept for later texts (up to a bounded number
-    of words).
+    White space then never affects a word's ids, so each distinct word is encoded once.
+    The ids of known words are one Arrow column, in which whole batches are looked up; words
+    that fall out of use leave it when it has grown too large.
     """
 
     def __init__(self, path: str):
@@ -100,60 +115,92 @@ class WordEncoder:
         if ids("a  b\n") != ids("a") + ids("b"):
             raise ValueError("this vocabulary encodes white space; words can't be encoded alone")
         self.mark_id, self.mark = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-        # ASCII letters usually reach the vocabulary's merges as they are
-        self.direct = all(ids(w) == [t.id for t in self.tokenizer.model.tokenize(w)] for w in ("a", "word", "zebras"))
+        self.folds_case = ids("Word XYZ") == ids("word xyz")
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode unknown words, many to a call, with a special token between them."""
-        if self.direct:
-            tokenize = self.tokenizer.model.tokenize
-            for w in new:
-                if w.isascii() and w.isalpha():
-                    self.known[w] = np.array([t.id for t in tokenize(w)], self.kind).tobytes()
-            new = [w for w in new if w not in self.known]
-        plain = [w for w in new if "<" not in w]
-        for at in range(0, len(plain), 1000):
-            part = plain[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(self.mark.join(part), add_special_tokens=False).ids, self.kind)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            for w, a, b in zip(part, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
-                self.known[w] = ids[a:b].tobytes()
-        for w in new:
-            if "<" in w:  # may hold a special token itself
-                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def _word_ids(self, distinct: list[str]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:  # words in use move over, the others go with the next change
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        out = [known.get(w) for w in distinct]
-        unknown = {}
-        for i, w in enumerate(distinct):
-            if out[i] is None:
-                if w in older:
-                    out[i] = known[w] = older[w]
-                else:  # punctuation after a letter is a piece of its own, so "word," is "word" and ","
-                    core = w.rstrip(".,!?%#*$&|")
-                    unknown[i] = (core, w[len(core):]) if core and core[-1].isalpha() else (w, "")
-        self._learn([w for w in {x for pair in unknown.values() for x in pair} if w not in known])
-        for i, (core, rest) in unknown.items():
-            out[i] = known[distinct[i]] = known[core] + known[rest]
-        return out
+        # words of letters alone can usually go straight to the vocabulary's merges
+        self.letters = _Letters(self.tokenizer)
+        self.direct = all(ids(w) == self._merged(w.translate(self.letters)) for w in ("a", "word", "zebras", "naïve", "être", "größe"))
+        self.splits = all(ids(f"{w}{end}") == ids(w) + ids(end) for w in ("word", "é") for end in (".", ",", "?!", "%*|"))
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.kind)))
+        self.used = np.zeros(0, bool)
+
+    def _merged(self, written: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(written)]
+
+    def _encoded(self, new: pa.Array) -> pa.Array:
+        """Lists of the ids of words, each encoded by itself."""
+        ids, sizes, order, rest = [], [], [], []
+        for i, w in enumerate(new.to_pylist()):
+            if (self.direct and w.isalpha() and unicodedata.is_normalized("NFC", w)
+                    and "\n" not in (written := w.translate(self.letters))):
+                own = self._merged(written)
+            elif "<" in w:  # may hold a special token itself
+                own = self.tokenizer.encode(w, add_special_tokens=False).ids
+            else:
+                rest.append((i, w))
+                continue
+            ids += own
+            sizes.append(len(own))
+            order.append(i)
+        flat, sizes = [np.array(ids, self.kind)], [np.array(sizes, np.int64)]
+        for at in range(0, len(rest), 1000):  # many to a call, with a special token between them
+            part = rest[at:at + 1000]
+            own = np.array(self.tokenizer.encode(self.mark.join(w for _, w in part), add_special_tokens=False).ids, self.kind)
+            cuts = np.flatnonzero(own == self.mark_id)
+            flat.append(np.delete(own, cuts))
+            sizes.append(np.diff(np.concatenate([[-1], cuts, [len(own)]])) - 1)
+            order += [i for i, _ in part]
+        return self._lists(np.concatenate(sizes), np.concatenate(flat)).take(pa.array(np.argsort(order), pa.int64()))
+
+    @staticmethod
+    def _lists(sizes: np.ndarray, flat: np.ndarray) -> pa.Array:
+        return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int64()), pa.array(flat))
+
+    def _known(self, atoms: pa.Array) -> pa.Array:
+        """Places of words that are encoded as a whole, after unknown ones have been added."""
+        at = pc.index_in(atoms, self.words)
+        if at.null_count:
+            missing = at.is_null()
+            new = pc.unique(atoms.filter(missing))
+            first = len(self.words)
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, self._encoded(new)])
+            self.used = np.concatenate([self.used, np.zeros(len(new), bool)])
+            places = pc.add(pc.index_in(atoms.filter(missing), new), pa.scalar(first, pa.int32()))
+            at = pc.replace_with_mask(at, missing, places)
+        return at
+
+    def _of_words(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Lists of ids, and which of them each word has.
+
+        Punctuation behind a letter is a piece of its own, so "word," has the ids of "word"
+        and ",", which other texts share."""
+        if len(self.words) > _CACHED_WORDS:
+            kept = pa.array(self.used & (self.used.sum() < _CACHED_WORDS // 2))
+            self.words, self.ids = self.words.filter(kept), self.ids.filter(kept)
+            self.used = np.zeros(len(self.words), bool)
+        parts = pc.extract_regex(distinct, r"^(?s:(?P<core>.*[A-Za-zß-öø-ÿ])(?P<end>[.,!?%#*$&|]+))$")
+        split = parts.is_valid() if self.splits else pa.array(np.zeros(len(distinct), bool))
+        pairs, whole = parts.filter(split), pc.invert(split)
+        core, end = (pc.struct_field(pairs, i).cast(pa.large_string()) for i in (0, 1))
+        old = len(self.words)
+        at = self._known(pa.concat_arrays([distinct.filter(whole), core, end])).to_numpy()
+        self.used[at[at < old]] = True
+        n, pairs = len(distinct) - len(core), len(core)
+        joined = self.ids.take(pa.array(np.stack([at[n:n + pairs], at[n + pairs:]], 1).ravel()))
+        lists = pa.concat_arrays([self.ids.take(pa.array(at[:n])), pa.LargeListArray.from_arrays(joined.offsets.take(
+            pa.array(np.arange(0, 2 * pairs + 1, 2))), joined.values)])
+        places = np.empty(len(distinct), np.int64)
+        is_whole = whole.to_numpy(zero_copy_only=False)
+        places[is_whole], places[~is_whole] = np.arange(n), np.arange(n, n + pairs)
+        return lists, places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the bounds of each text's ids."""
-        distinct, codes, bounds = words(texts)
-        of_word = self._word_ids(distinct.to_pylist())
-        flat = np.frombuffer(b"".join(of_word), self.kind)
-        size = np.fromiter(map(len, of_word), np.int64, len(of_word)) // self.kind().itemsize
-        start = np.concatenate([[0], np.cumsum(size)])[:-1] if len(size) else size
-        n = size[codes]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        ids = flat[np.repeat(start[codes] - ends[:-1], n) + np.arange(ends[-1])]
-        return ids.astype(np.uint32), ends[bounds]
+        distinct, codes, bounds = words(texts, lower=self.folds_case)
+        lists, places = self._of_words(distinct.cast(pa.large_string()))
+        own = lists.take(pa.array(places[codes]))
+        return own.values.to_numpy().astype(np.uint32), own.offsets.to_numpy()[bounds]
 
 
 @functools.lru_cache(maxsize=1)
