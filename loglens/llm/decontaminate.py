@@ -88,9 +88,11 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, containme
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **how) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
-    held = contained_items(docs, items, **how).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(held, docs["doc_id"].eqNullSafe(held["_held"]), "left_anti")
+    """``docs`` without the rows that hold a test item.  Each row is judged by its own text,
+    also where rows share a doc_id or have none."""
+    row = F.xxhash64("doc_id", "text")
+    held = contained_items(docs.select(row.alias("doc_id"), "text"), items, **how).select(F.col("doc_id").alias("_held")).distinct()
+    return docs.join(held, row == held["_held"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -122,12 +122,13 @@ def _compared(ids: list, texts: list[str]) -> pa.RecordBatch:
     own, other = fingerprints([t.encode() for t in texts]), fingerprints(encoded)
     return pa.RecordBatch.from_pydict({
         "doc_id": pa.array(ids, pa.int64()), "n_chars": pa.array(map(len, texts[:-1]), pa.int64()),
-        "edited_sha256": pa.array([hashlib.sha256(c).hexdigest() for c in encoded], pa.string()),
-        "fingerprint": pa.array(own[:-1], pa.string()), "edited_fingerprint": pa.array(other, pa.string()),
+        "edited_sha256": pa.array([hashlib.sha256(c).digest() for c in encoded], pa.binary()),
+        "fingerprint": pa.array(map(bytes.fromhex, own[:-1]), pa.binary()),
+        "edited_fingerprint": pa.array(map(bytes.fromhex, other), pa.binary()),
         "near_edited": likeness(own[:-1], other), "near_next": likeness(own[:-1], own[1:])})
 
 
-_RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+_RESULT = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
            "near_edited double, near_next double")
 
 
@@ -162,9 +163,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             batch.column(f.name).cast(f.type) if f.name in held else pa.nulls(len(batch), f.type) for f in arrow], schema=arrow)
 
-    long, text, real = pa.int64(), pa.string(), pa.float64()
-    arrow = pa.schema([("doc_id", long), ("n_chars", long), ("edited_sha256", text), ("fingerprint", text),
-                       ("edited_fingerprint", text), ("near_edited", real), ("near_next", real), ("place", pa.int32()),
+    long, raw, real = pa.int64(), pa.binary(), pa.float64()
+    arrow = pa.schema([("doc_id", long), ("n_chars", long), ("edited_sha256", raw), ("fingerprint", raw),
+                       ("edited_fingerprint", raw), ("near_edited", real), ("near_next", real), ("place", pa.int32()),
                        ("first", pa.large_string()), ("last", pa.large_string())])
     found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         compared, f"{_RESULT}, place int, first string, last string"), "fingerprints")
@@ -180,7 +181,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     pairs = (edges.select("place", "doc_id", "last").join(after, "place")
              .join(edges.select(F.col("place").alias("next"), "first"), "next"))
-    return found.where("place IS NULL").drop("place", "first", "last").unionByName(pairs.mapInArrow(joined, _RESULT))
+    both = found.where("place IS NULL").drop("place", "first", "last").unionByName(pairs.mapInArrow(joined, _RESULT))
+    return both.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:

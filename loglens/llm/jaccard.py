@@ -270,10 +270,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: float = 0.8,
 
 
 def drop_near_copies(docs: DataFrame, **how) -> DataFrame:
-    """One document of each group: the one of smallest id; documents without an id stay."""
+    """One document of each group: the one of smallest id; documents without an id stay.  Rows
+    that share an id go together, and only if each of them is a copy."""
     groups = jaccard_components(docs, **how)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    extra = groups.groupBy(F.col("doc_id").alias("_extra")).agg(F.every(F.col("doc_id") != F.col("component_id")).alias("_copy"))
+    return docs.join(extra.where("_copy").select("_extra"), docs["doc_id"] == F.col("_extra"), "left_anti")
 
 
 def document_jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

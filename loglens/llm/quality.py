@@ -132,19 +132,19 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class:
     return network.fit([r["text"].encode() for r in rows], y, (share * len(y) / np.maximum(count, 1))[y.astype(int)])
 
 
-def score(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with ``score``, the probability of good quality of each whole text (a
-    null text counts as empty).  It replaces a column of that name."""
-    docs = docs.drop("score")
+def score(docs: DataFrame, network: ByteNetwork, into: str = "score") -> DataFrame:
+    """``docs`` with the probability of good quality of each whole text (a null text
+    counts as empty) in column ``into``, which replaces one of that name."""
+    docs = docs.drop(into)
     model = docs.sparkSession.sparkContext.broadcast(network)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in texts_of.slices(batch):
                 found = pa.array(model.value.scores(texts.cast(pa.large_binary()).to_pylist()), pa.float64())
-                yield pa.RecordBatch.from_arrays([*rows.columns, found], [*rows.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, found], [*rows.schema.names, into])
 
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField(into, DoubleType())])
     return docs.mapInArrow(scored, schema)
 
 

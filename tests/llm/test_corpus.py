@@ -4,6 +4,7 @@ odd tables (nulls, repeated rows and ids, very long and empty texts, clashing co
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -232,6 +233,22 @@ def test_furniture_takes_no_article_with_it(page):
     assert pages.blocks(page.format("A text to keep"))[0] == ["A text to keep"]
 
 
+def test_forms_go_and_sections_with_telling_names_stay():
+    page = """<article><p>A text</p><form><p>Subscribe to our letter</p></form><div class="social-history">One</div>
+        <div class="related-work">Two</div><p id=menu-design>Three</p><div class="comment-list">Me too</div></article>"""
+    assert pages.blocks(page) == (["A text", "One", "Two", "Three"], [])
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', "<p class=x ", "<a '\" \"", "<", "<!-- ", "<script>", "<p " + "class=x " * 99])
+def test_malformed_markup_takes_linear_time(piece):
+    took = []
+    for size in (300_000, 1_200_000):
+        began = time.process_time()
+        pages.blocks(piece * (size // len(piece)))
+        took.append(time.process_time() - began)
+    assert took[1] < 10 * took[0] + 0.5
+
+
 def test_pages_without_article_keep_text_in_layout_elements():
     page = "<head><title>t</title><body><form><div class=no-sidebar><p>One<p class=ad>Buy<p>Two</div></form>"
     assert pages.blocks(page) == ([], ["One", "Two"])
