@@ -6,24 +6,28 @@ and all but the last return documents with their own columns.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontaminate, jaccard, lines, packing, quality
-from loglens.llm.storage import stored
+from loglens.llm.storage import delete, discarding
 from loglens.llm.text import tokenizer_file
+from loglens.workspace import new_run_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality network, trained on the labelled ones, accepts."""
     network = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, network).where("score >= 0.5").select(*docs.columns)
+    return quality.score(docs, network, into="_quality").where("_quality >= 0.5").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one holds; ``n_chars`` follows the text."""
-    kept = lines.dedup_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    own = {c: f"_own_{c}" for c in ("n_lines", "n_dropped") if c in docs.columns}  # the counts have these names
+    kept = lines.dedup_lines(docs.withColumnsRenamed(own)).withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +57,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``, each stored before the next reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    with ExitStack() as before:  # what the stage before wrote, needed until this one is written
+        for name, stage in STAGES[:-1]:
+            path = new_run_dir(spark, f"pipeline-{name.replace(' ', '-')}")
+            with discarding(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+            before.close()
+            docs = spark.read.parquet(path)
+            before.callback(delete, spark, path)
+        before.pop_all()
     return STAGES[-1][1](spark, docs, sf_dir)
