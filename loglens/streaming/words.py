@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.parsing import tokens, utf8_text
 from loglens.operators import ranking
-from loglens.streaming import sinks, sources, state
+from loglens.streaming import sinks, sources, state, windows
 from loglens.workspace import new_run_dir
 
 MESSAGE_KEY = ["topic", "part_no", "msg_offset"]
@@ -126,48 +126,19 @@ def stream_event_body_word_count(spark: SparkSession, data_dir: str, bootstrap_s
                                    run_dir=run_dir or new_run_dir(spark, "event_body_word_count"), seconds=seconds)
 
 
-def slide_counts(lines: DataFrame, ts_col: str, slide: int) -> DataFrame:
-    """(period_start, word, n) per ``slide`` seconds.  Every line also adds one
-    null-word marker row, so the periods of lines without tokens are known too."""
-    toks = lines.select(F.col(ts_col).alias("ts"), F.explode(
-        F.concat(tokens("line", " "), F.array(F.lit(None).cast("string")))).alias("word"))
-    agg = toks.groupBy(F.window("ts", f"{slide} seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-    return agg.select(F.col("w.start").alias("period_start"), "word", "n")
-
-
-def sliding_sums(periods: DataFrame, length: int, slide: int) -> DataFrame:
-    """(window_end, word, n): each period's count added to every window that holds it."""
-    if length % slide:
-        raise ValueError("the window length must be a multiple of its slide")
-    ends = F.array(*[F.col("period_start") + F.expr(f"INTERVAL {slide * i} SECONDS") for i in range(1, length // slide + 1)])
-    return (periods.withColumn("window_end", F.explode(ends)).groupBy("window_end", "word").agg(F.sum("n").alias("n")))
-
-
-def _trim_trailing_windows(counts: DataFrame, length: int, slide: int) -> DataFrame:
-    """Drop windows ending after the end of the last slide period holding a row.
-
-    The latest window end in the output belongs to the window that just starts
-    at the last row's period, so the cut-off is ``length - slide`` before it.
-    """
-    cutoff = counts.agg(F.max("window_end")).scalar() - F.expr(f"INTERVAL {int(length - slide)} SECONDS")
-    return counts.where((F.col("window_end") <= cutoff) & F.col("word").isNotNull())
-
-
 def stream_sliding_word_count(spark: SparkSession, data_dir: str, host: str | None = None, port: int | None = None,
                               run_dir: str | None = None, length: int = 90, slide: int = 30) -> DataFrame:
     """Word counts over 90-second windows sliding by 30 seconds, labelled by window end.
 
     Each batch goes to two outputs: the result history and a JSON audit log of
-    what it adds to its periods."""
+    what it adds to its windows."""
     run = run_dir or new_run_dir(spark, "sliding_word_count")
 
     def audit(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").json(f"{run}/audit/batch_id={batch_id}")
 
-    periods = run_additive_query(spark, socket_word_lines(spark, data_dir, host, port),
-                                 lambda lines: slide_counts(lines, "recv_ts", slide), ["period_start", "word"], ["n"], run,
-                                 extra=[audit])
-    return _trim_trailing_windows(sliding_sums(periods, length, slide), length, slide)
+    counts = windows.sliding_word_counts(socket_word_lines(spark, data_dir, host, port), "recv_ts", tokens("line", " "), length, slide)
+    return run_additive_query(spark, counts, lambda added: added, ["window_end", "word"], ["n"], run, extra=[audit])
 
 
 def stream_hottest_words_window(spark: SparkSession, data_dir: str, host: str | None = None,
