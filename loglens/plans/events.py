@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import trends
+from loglens.operators import funnels, trends
 from loglens.sources.files import read_table
 
 
@@ -40,9 +42,33 @@ def event_type_hourly_change(spark: SparkSession, data_dir: str) -> DataFrame:
                           "prev", "change", "direction")
 
 
+def event_conversion_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = ("view", "click", "purchase"),
+                            within_seconds: int = 86400) -> DataFrame:
+    """Of the users who view on a day, how many go on to click and then to purchase, at most
+    ``within_seconds`` after the view."""
+    days = funnels.funnel_days(dated_events(spark, data_dir), "user_id", "ts", "event_type", list(steps), within_seconds)
+    viewers, clickers, buyers = (F.count_if(F.col("reached") >= n) for n in (1, 2, 3))
+    return days.groupBy("event_date").agg(viewers.alias("viewers"), clickers.alias("clickers"), buyers.alias("buyers"),
+                                          (buyers / viewers).alias("conversion"))
+
+
 AMOUNT_SQL = "coalesce(try_cast(CAST(value AS VARCHAR) AS DECIMAL(38,2)), 0)"
 
 REFERENCE_SQL = {
+    "event_conversion_funnel": """
+WITH e AS (SELECT DISTINCT user_id, ts, event_type FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+v AS (SELECT user_id, ts, CAST(ts AS DATE) AS event_date FROM e WHERE event_type = 'view'),
+c AS (SELECT v.*, e.ts AS clicked FROM v JOIN e ON e.user_id = v.user_id AND e.event_type = 'click'
+                                               AND e.ts > v.ts AND e.ts <= v.ts + INTERVAL 24 HOUR),
+b AS (SELECT c.* FROM c JOIN e ON e.user_id = c.user_id AND e.event_type = 'purchase'
+                              AND e.ts > c.clicked AND e.ts <= c.ts + INTERVAL 24 HOUR),
+n AS (SELECT event_date, count(DISTINCT v.user_id) AS viewers FROM v GROUP BY 1),
+k AS (SELECT event_date, count(DISTINCT user_id) AS clickers FROM c GROUP BY 1),
+p AS (SELECT event_date, count(DISTINCT user_id) AS buyers FROM b GROUP BY 1)
+SELECT event_date, viewers, coalesce(clickers, 0) AS clickers, coalesce(buyers, 0) AS buyers,
+       coalesce(buyers, 0) / viewers AS conversion
+FROM n LEFT JOIN k USING (event_date) LEFT JOIN p USING (event_date)
+""",
     "event_daily_users": f"""
 SELECT CAST(ts AS DATE) AS event_date, count(DISTINCT user_id) AS users,
        CAST(sum({AMOUNT_SQL}) AS DECIMAL(38,2)) AS total
