@@ -13,6 +13,6 @@ import sys as _sys
 
 from pyspark import cloudpickle as _cloudpickle
 
-# Per-partition helpers are shipped to the Python workers with the function
-# itself, so executors need pandas and pyarrow but not this package installed.
+# Functions are sent to the Python workers as the driver has them.  Workers still import
+# the package for objects that are broadcast or kept between tasks.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])

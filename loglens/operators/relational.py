@@ -28,14 +28,6 @@ def filter_map(df: DataFrame, accept: Column, *exprs: Column) -> DataFrame:
     return df.where(accept).select(*exprs)
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def left_outer_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return left.join(right, on, "left")
-
-
 def lookup_with_default(df: DataFrame, key: Column, dim: DataFrame, dim_key: str, dim_value: str,
                         out_col: str, default: object) -> DataFrame:
     """Map ``key`` through a dimension table; keys not found map to ``default``."""

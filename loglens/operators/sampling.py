@@ -28,12 +28,6 @@ def bernoulli_by_key(df: DataFrame, fraction: float, seed: int, key_cols: Sequen
     return df.where(uniform(seed, key_cols) < F.lit(fraction))
 
 
-def bernoulli(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
-    """Spark's own sampler (Bernoulli, or Poisson with replacement); the choice
-    depends on the partitioning."""
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
-
-
 def split_parts(weights: Sequence[float], seed: int, key_cols: Sequence[str]) -> Column:
     """0-based part index for weights normalised to sum 1, decided by key and seed."""
     total = float(sum(weights))
@@ -133,8 +127,3 @@ def hot_key_profile(df: DataFrame, key_cols: Sequence[str], fraction: float, see
     return (hot.select(*key_cols, "sampled", (F.col("sampled") / float(fraction)).alias("estimate"),
                        (F.col("sampled") / total).cast("double").alias("share"))
             .orderBy(F.col("sampled").desc(), *key_cols))
-
-
-def poisson_bound(m: float, fraction: float, z: float = 1.96) -> float:
-    """Half-width of the normal-approximation bound used by :func:`estimate_counts`."""
-    return z * math.sqrt(m * (1 - fraction)) / fraction

@@ -51,12 +51,3 @@ def read_table(spark: SparkSession, source: JdbcSource, table: str, partition_co
 def read_query(spark: SparkSession, source: JdbcSource, query: str) -> DataFrame:
     """Run ``query`` in the database and read its result."""
     return source.reader(spark).option("query", query).load()
-
-
-def write_table(df: DataFrame, source: JdbcSource, table: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` into a database table."""
-    (df.write.format("jdbc").mode(mode).option("url", source.url).option("dbtable", table)
-     .options(**({"user": source.user} if source.user else {}))
-     .options(**({"password": source.password} if source.password else {}))
-     .options(**({"driver": source.driver} if source.driver else {}))
-     .options(**source.options).save())

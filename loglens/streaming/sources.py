@@ -36,14 +36,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def parquet_folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of a folder as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a text socket with their arrival time: ``recv_ts``, ``line``.
     A socket cannot be replayed, so a restarted query misses what was sent

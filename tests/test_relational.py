@@ -7,20 +7,18 @@ from loglens.plans import numbers, people
 
 
 def test_cogroup_lists_with_missing_sides(spark):
-    names = spark.createDataFrame([(1, n) for n in ["Spark", "Hive", "Tachyon", "Hadoop", "Scala", "Scala"]],
-                                  "id int, name string")
-    scores = spark.createDataFrame([(1, 100), (1, 80), (2, 95), (2, 65), (3, 65)], "id int, score int")
-    got = {r.id: (r.names, r.scores) for r in
-           relational.cogroup_lists(names, scores, "id", "name", "score", "names", "scores").collect()}
-    assert got[1] == (sorted(["Spark", "Hive", "Tachyon", "Hadoop", "Scala", "Scala"]), [80, 100])
-    assert got[2] == ([], [65, 95]) and got[3] == ([], [65])
+    ages = spark.createDataFrame([("ida", 31), ("ida", 7), (None, 50), ("olav", None), ("olav", 4), ("olav", 4)], "name string, age int")
+    marks = spark.createDataFrame([("ida", 12), (None, 3), (None, 1), ("Ida", 9), ("mo", None)], "name string, mark int")
+    got = {r.name: (r.ages, r.marks) for r in relational.cogroup_lists(ages, marks, "name", "age", "mark", "ages", "marks").collect()}
+    assert got == {"ida": ([7, 31], [12]), None: ([50], [1, 3]), "olav": ([4, 4], []), "Ida": ([], [9]), "mo": ([], [])}
 
 
 def test_group_collect_and_concat(spark):
-    df = spark.createDataFrame([(100, "Spark"), (80, "Java"), (70, "Hadoop"), (100, "Tachyon")], "k int, name string")
-    lists = {r.k: r.v for r in relational.group_collect(df, ["k"], "name", "v").collect()}
-    joined = {r.k: r.v for r in relational.group_concat(df, ["k"], "name", "v").collect()}
-    assert lists[100] == ["Spark", "Tachyon"] and joined[100] == "Spark : Tachyon"
+    df = spark.createDataFrame([(None, "ida"), (31, "olav"), (31, "ida"), (31, "ida"), (7, " mo")], "age int, name string")
+    lists = {r.age: r.v for r in relational.group_collect(df, ["age"], "name", "v").collect()}
+    joined = {r.age: r.v for r in relational.group_concat(df, ["age"], "name", "v").collect()}
+    assert lists == {None: ["ida"], 31: ["ida", "ida", "olav"], 7: [" mo"]}
+    assert joined == {None: "ida", 31: "ida : ida : olav", 7: " mo"}
 
 
 def test_subtract_keeps_left_repeats_null_safe(spark):
@@ -29,14 +27,12 @@ def test_subtract_keeps_left_repeats_null_safe(spark):
     assert sorted(r.v for r in relational.subtract_rows(left, right).collect()) == [1, 1]
 
 
-def test_inner_join_and_blacklist(spark):
-    a = spark.createDataFrame([(1, "Spark"), (2, "Tachyon"), (3, "Hadoop")], "id int, name string")
-    b = spark.createDataFrame([(1, 100), (2, 95), (3, 65)], "id int, score int")
-    assert sorted(tuple(r) for r in relational.inner_join(a, b, "id").collect()) == \
-        [(1, "Spark", 100), (2, "Tachyon", 95), (3, "Hadoop", 65)]
-    listed = spark.createDataFrame([("Spark", True), ("Hadoop", None)], "name string, flag boolean")
-    kept = relational.blacklist_filter(a, F.col("name"), listed, "name", "flag")
-    assert sorted(r.name for r in kept.collect()) == ["Hadoop", "Tachyon"]
+def test_blacklist_needs_a_true_flag(spark):
+    rows = spark.createDataFrame([("shoes",), ("Shoes",), ("tea",), ("tea",), ("hats",), (None,)], "name string")
+    listed = spark.createDataFrame([("shoes", True), ("shoes", False), ("tea", None), ("hats", True), ("hats", True), (None, True)],
+                                   "name string, flag boolean")
+    kept = relational.blacklist_filter(rows, F.col("name"), listed, "name", "flag")
+    assert sorted(r.name or "" for r in kept.collect()) == ["", "Shoes", "tea", "tea"]
 
 
 def test_lookup_with_default(spark):
