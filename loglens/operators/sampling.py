@@ -8,7 +8,6 @@ skew; each row is decided on its own.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
