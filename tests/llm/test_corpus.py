@@ -282,22 +282,40 @@ def test_common_lines_are_a_longest_common_subsequence():
         assert len(kept) == best[-1][-1] and all(a[i] in rest for i in sorted(kept))
 
 
-def test_nearest_codes_match_brute_force(spark):
+def test_nearest_vectors_match_brute_force(spark):
     r = np.random.default_rng(6)
-    vectors = [r.standard_normal(16).tolist() for _ in range(150)]
-    rows = [(i, v) for i, v in enumerate([*vectors, *[vectors[0]] * 30])] + [(500, None), (None, vectors[1]), (501, [float("nan")] * 16)]
-    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    codes = [(c.id, c.code) for c in neighbours.binary_codes(df, "vec_id", "embedding").collect()]
-    want = set()
-    for q, code in codes:
-        if q % 50 == 0:
-            near = sorted(((code ^ c) % 2**64).bit_count() * 1000 + i for i, c in codes if i != q)[:10]
-            want |= {(q, n + 1, x % 1000, x // 1000) for n, x in enumerate(near)}
-    got = neighbours.nearest(df, F.col("id") % 50 == 0, query_block=2, index_block=40)
-    assert set(map(tuple, got.collect())) == want
+    vectors = [*r.standard_normal((1500, 24)).tolist(), [0.0] * 24]
+    odd = [(9000, None), (None, vectors[1]), (9001, [float("nan")] * 24), (9002, [float("inf")] * 24), (9003, []), (9100, [1.0, 2.0])]
+    rows = [*enumerate([*vectors, *[vectors[0]] * 30]), (0, vectors[0]), *odd]
+    df = spark.createDataFrame([(*row, "x") for row in rows], "vec_id long, embedding array<double>, key string")
+    kept = np.array([v for _, v in rows[:1531]])
+    units = neighbours.directions(kept)
+    got = {}
+    for row in neighbours.nearest(df, F.col("id") % 50 == 0, index_block=400).collect():
+        got.setdefault(row.query_id, []).append((row["rank"], row.neighbour_id, row.similarity))
+    assert set(got) == set(range(0, 1531, 50))  # the vector of another length has no neighbour
+    hits = 0
+    for q, found in got.items():
+        similar = np.round(units @ units[q], 9)
+        want = [i for i in np.lexsort((np.arange(len(similar)), -similar)) if i != q][:10]
+        assert [n for n, _, _ in sorted(found)] == list(range(1, 11))
+        assert all(abs(similar[i] - s) < 1e-8 for _, i, s in found)
+        hits += len({i for _, i, _ in found} & set(want))
+    assert hits >= 0.95 * 10 * len(got)
+    assert sorted(i for _, i, _ in got[0]) == list(range(1501, 1511))  # copies, smallest ids first
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_segment_search_meets_every_code_within_its_limit():
+    units = neighbours.directions(np.random.default_rng(2).standard_normal((20_000, 8)))
+    index = neighbours.SegmentIndex(units, np.ones(len(units), np.int64))
+    for q in range(0, 20_000, 2_500):
+        at, distance, _ = index.search(index.codes[q], units[q], 10, 2.0)
+        every = np.bitwise_count(index.codes ^ index.codes[q]).sum(axis=1)
+        assert len(at) >= 10 and set(at) == set(np.flatnonzero(every <= distance.max()))
+        assert (every[at] == distance).all()
+
+
 def test_replies_are_linked_through_nested_quotes(spark):
     # a made-up discussion: 2 answers 0, 3 answers 2 and quotes 0 one level deeper
     made = [(1, 0, "user", "How are trees cut?"), (1, 1, "user", "Unrelated"), (1, 2, "assistant", "> how  are trees CUT?\nBy saw."),
