@@ -8,11 +8,15 @@ skew; each row is decided on its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.workspace import work_root
+
 _TWO_53 = float(1 << 53)
 
 
@@ -126,3 +130,49 @@ def hot_key_profile(df: DataFrame, key_cols: Sequence[str], fraction: float, see
     return (hot.select(*key_cols, "sampled", (F.col("sampled") / float(fraction)).alias("estimate"),
                        (F.col("sampled") / total).cast("double").alias("share"))
             .orderBy(F.col("sampled").desc(), *key_cols))
+
+
+def estimate_totals(df: DataFrame, key: str, value: Column, precision: float = 0.02, confidence: float = 0.95,
+                    seed: int = 0, first_share: float = 0.01) -> DataFrame:
+    """Per ``key`` the estimated total of ``value`` over all rows with its confidence interval,
+    from further and further random rows until no bound is further than ``precision`` of
+    the estimate away: ``key, estimate, low, high, read_share``.
+
+    Each step adds rows that no earlier step has read, at least as many as all steps before,
+    and more if the widest interval calls for it.  ``value`` is computed for sampled rows only,
+    so an expensive one is saved for the rest; the scan itself isn't.  The allowed error is divided
+    among all looks that the steps can take, so stopping early doesn't make the intervals
+    too narrow.  A key whose rows so far add up to 0 is never settled by a sample.  If no
+    share below 0.9 is enough, every row is read and the totals are exact.
+
+    Bounds assume that sampled rows show how values vary: a single row that outweighs
+    thousands of others may be missed.
+    """
+    if not (0 < precision and 0 < confidence < 1 and 0 < first_share < 1):
+        raise ValueError("precision must be positive, confidence and first_share between 0 and 1")
+    work_root(df.sparkSession)  # names the folder for checkpoints
+    looks = math.ceil(math.log2(1 / first_share))
+    z = NormalDist().inv_cdf(1 - (1 - confidence) / looks / 2)
+    drawn = df.withColumn("_ll_u", F.rand(seed))
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.select(key, value.cast("double").alias("_ll_v")).groupBy(key).agg(
+            F.sum("_ll_v").alias("s"), F.sum(F.col("_ll_v") * F.col("_ll_v")).alias("s2"), F.count(F.lit(1)).alias("n"))
+
+    share, before, read = first_share, 0.0, None
+    while share < 0.9:
+        step = sums(drawn.where((F.col("_ll_u") >= before) & (F.col("_ll_u") < share)))
+        if read is not None:
+            step = read.unionByName(step).groupBy(key).agg(*[F.sum(c).alias(c) for c in ("s", "s2", "n")])
+        read = step.checkpoint()
+        half = F.lit(z * math.sqrt(1 - share) / share) * F.sqrt("s2")
+        estimate = F.col("s") / share
+        excess = F.when(F.col("s") == 0, float("inf")).otherwise(half / (F.abs(estimate) * precision))
+        widest, rows = read.agg(F.max(excess), F.sum("n")).first()
+        if widest is not None and widest <= 1:
+            return read.select(key, estimate.alias("estimate"), (estimate - half).alias("low"), (estimate + half).alias("high"),
+                               F.lit(rows / df.count()).alias("read_share"))
+        needed = 1.05 / (1 + (1 - share) / share / widest ** 2) if widest is not None else 0.0
+        before, share = share, max(2 * share, needed)
+    exact = F.col("s")
+    return sums(df).select(key, exact.alias("estimate"), exact.alias("low"), exact.alias("high"), F.lit(1.0).alias("read_share"))

@@ -43,6 +43,16 @@ def lineitem_price_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_stats.median_of_longs(text.where(finite).select(F.coalesce(cents.try_cast("long"), far).alias("cents")), "cents")
 
 
+def revenue_estimate_to_precision(spark: SparkSession, data_dir: str, precision: float = 0.02, confidence: float = 0.95,
+                                  seed: int = 11) -> DataFrame:
+    """Early answer for the revenue per return flag: each total within ``precision``, from as
+    few random lines as that takes."""
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    finite = F.abs(revenue) < float("inf")  # NaN counts as larger
+    return sampling.estimate_totals(read_table(spark, data_dir, "lineitem"), "l_returnflag",
+                                    F.when(finite, revenue).otherwise(0.0), precision, confidence, seed)
+
+
 def kth_smallest_number(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
     """The k-th smallest valid integer (default: the first decile rank)."""
     return order_stats.kth_smallest(valid_numbers(spark, data_dir), "value", k)
@@ -219,6 +229,7 @@ REFERENCE_SQL = {
 JOBS = [
     "exact_median_numbers",
     "lineitem_price_median",
+    "revenue_estimate_to_precision",
     "kth_smallest_number",
     "number_bucket_histogram",
     "cumulative_bucket_counts",
