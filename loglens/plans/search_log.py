@@ -377,11 +377,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY searchindex ORDER BY n DESC
 SELECT searchindex, CAST(rank AS INTEGER) AS rank, word, n FROM ranked WHERE rank <= 3
 """
 
-WORD_FREQUENCY_SQL = "WITH " + CLASSIFIED_LOG_CTE + r""",
-toks AS (
-  SELECT unnest(list_filter(regexp_split_to_array(
-           regexp_replace(regexp_replace(word, '^\[', ''), '\]$', ''), '\s+'), lambda t: t <> '')) AS token
-  FROM clean),
+TOKENS_SQL = r"""list_filter(regexp_split_to_array(
+           regexp_replace(regexp_replace(word, '^\[', ''), '\]$', ''), '\s+'), lambda t: t <> '')"""
+
+WORD_FREQUENCY_SQL = "WITH " + CLASSIFIED_LOG_CTE + f""",
+toks AS (SELECT unnest({TOKENS_SQL}) AS token FROM clean),
 counts AS (SELECT token, count(*) AS n FROM toks GROUP BY token)
 SELECT row_number() OVER (ORDER BY n DESC, token) AS pos, token, n FROM counts
 """

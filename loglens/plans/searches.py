@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import parse_once, strip_brackets
-from loglens.operators import ranking
+from loglens.operators import ranking, skew
 from loglens.plans import search_log
+from loglens.workspace import work_root
 
 CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 GAP_SECONDS = 1800
@@ -85,6 +86,52 @@ def search_next_queries(spark: SparkSession, data_dir: str, n: int = 3, gap: int
     return top.join(leaving, "query").select("query", "rank", "next_query", "n", (F.col("n") / F.col("_all")).alias("share"))
 
 
+def search_result_dwell_time(spark: SparkSession, data_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
+    """How long searchers stay with a clicked result: per url host its clicks, those that end
+    a session, and the median seconds until the next click of the session for the others.
+
+    Times inside a slot come from its own rows; from one slot to the next, its first and last
+    row are enough.  Times are whole seconds up to ``gap``, so the exact median needs
+    no more than that many counts per host.
+    """
+    columns = ("src_file", "line_no", "createtime", "userid", "url")
+    rows = with_slots(search_log.clean_log(spark, data_dir, *columns), gap).withColumn("host", F.substring_index("url", "/", 1))
+    order = ["at", "src_file", "line_no"]
+    following = F.lead("at").over(Window.partitionBy("userid", "slot").orderBy(*order))
+    inside = rows.select("host", (following - F.col("at")).alias("dwell")).where("dwell IS NOT NULL")
+    slots = rows.groupBy("userid", "slot").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max_by("host", F.struct(*order)).alias("host"))
+    following = F.lead("first").over(Window.partitionBy("userid", "session").orderBy("slot"))
+    between = slot_sessions(slots, gap).select("host", (following - F.col("last")).alias("dwell"))
+    return inside.unionByName(between).groupBy("host").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("dwell").isNull()).alias("ended"),
+        F.percentile("dwell", 0.5).alias("median_dwell"))
+
+
+def query_word_associations(spark: SparkSession, data_dir: str, n: int = 5, min_both: int = 5) -> DataFrame:
+    """For each query word, the ``n`` words most strongly tied to it: those it shares a query
+    with much more often than chance would have it (``lift``), at least ``min_both`` times.
+
+    Common words are in a large part of all pairs, so the lookups of word counts split them.
+    """
+    work_root(spark)  # names the folder for checkpoints
+    rows = search_log.clean_log(spark, data_dir, "src_file", "line_no", "word").select(
+        F.array_distinct(search_log.query_tokens()).alias("words")).where(F.size("words") > 0)
+    counts = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = rows.count()
+    met = rows.select(F.explode("words").alias("word"), "words").select("word", F.explode("words").alias("other")).where("word < other")
+    once = met.groupBy("word", "other").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_both).checkpoint()
+    pairs = once.unionByName(once.select(F.col("other").alias("word"), F.col("word").alias("other"), "both"))
+    known = skew.split_join(skew.split_join(pairs, counts.withColumnRenamed("n", "_n_word"), "word"),
+                            counts.select(F.col("word").alias("other"), F.col("n").alias("_n_other")), "other")
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("both", "_n_word", "_n_other")}
+    tied = known.where(exact["both"] * F.lit(total).cast("decimal(19,0)") > exact["_n_word"] * exact["_n_other"])
+    # a word's own count and the total are the same for all its partners
+    strongest = [(exact["both"] / exact["_n_other"]).desc(), F.col("both").desc(), F.col("other")]
+    lift = F.col("both") / F.col("_n_word") * total / F.col("_n_other")
+    return ranking.top_n_per_group(tied, ["word"], strongest, n).select("word", "rank", "other", "both", lift.alias("lift"))
+
+
 QUERY_SQL = r"regexp_replace(trim(regexp_replace(regexp_replace(word, '^\[', ''), '\]$', ''), ' '), ' +', ' ', 'g')"
 
 TIMED_CTE = search_log.CLASSIFIED_LOG_CTE + rf""",
@@ -106,6 +153,22 @@ FROM sessions GROUP BY userid, session
 """
 
 REFERENCE_SQL = {
+    "search_result_dwell_time": "WITH " + TIMED_CTE + """,
+stays AS (SELECT string_split(url, '/')[1] AS host, sec, lead(sec) OVER (PARTITION BY userid, session ORDER BY sec, src_file, line_no) AS following
+          FROM sessions)
+SELECT host, count(*) AS clicks, count(*) FILTER (following IS NULL) AS ended, median(following - sec) AS median_dwell
+FROM stays GROUP BY host
+""",
+    "query_word_associations": "WITH " + search_log.CLASSIFIED_LOG_CTE + """,
+w AS (SELECT src_file, line_no, unnest(list_distinct(TOKENS)) AS word FROM clean),
+c AS (SELECT word, count(*) AS n FROM w GROUP BY 1),
+t AS (SELECT count(*) AS n FROM (SELECT DISTINCT src_file, line_no FROM w)),
+p AS (SELECT a.word, b.word AS other, count(*) AS n FROM w a JOIN w b USING (src_file, line_no) WHERE a.word <> b.word GROUP BY 1, 2),
+l AS (SELECT p.word, other, p.n AS both_n, p.n * t.n / (x.n * y.n) AS lift
+      FROM p JOIN c x ON x.word = p.word JOIN c y ON y.word = other, t WHERE p.n >= 5 AND p.n * t.n > x.n * y.n),
+r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY round(lift, 9) DESC, both_n DESC, other) AS rank FROM l)
+SELECT word, CAST(rank AS INTEGER) AS rank, other, both_n AS "both", lift FROM r WHERE rank <= 5
+""".replace("TOKENS", search_log.TOKENS_SQL),
     "search_relevance_report": "WITH " + search_log.CLASSIFIED_LOG_CTE + f""",
 q AS (SELECT *, {QUERY_SQL} AS query FROM clean),
 u AS (SELECT query, url, count(*) AS n FROM q GROUP BY 1, 2),
@@ -129,4 +192,6 @@ SELECT query, CAST(rank AS INTEGER) AS rank, next_query, n, CAST(n / leaving AS
 JOBS = [
     "search_relevance_report",
     "search_next_queries",
+    "search_result_dwell_time",
+    "query_word_associations",
 ]

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import parse_once
+from loglens.operators import ranking
 from loglens.plans import search_log, searches
 from loglens.streaming import sources, words
 from loglens.workspace import new_run_dir
 
 
+def _clean(lines: DataFrame) -> DataFrame:
+    rows = search_log.classify_split(parse_once(search_log.with_fields(lines))).where(F.col("reason").isNull())
+    return rows.select("src_file", "createtime", "userid", "word", "ranking")
+
+
 def stream_search_sessions(spark: SparkSession, data_dir: str, gap: int = searches.GAP_SECONDS,
                            run_dir: str | None = None) -> DataFrame:
     """Sessions of every search user: first and last time, searches, distinct queries and
@@ -23,8 +29,7 @@ def stream_search_sessions(spark: SparkSession, data_dir: str, gap: int = search
     run = run_dir or new_run_dir(spark, "search_sessions")
 
     def activity(lines: DataFrame) -> DataFrame:
-        rows = search_log.classify_split(parse_once(search_log.with_fields(lines))).where(F.col("reason").isNull())
-        return searches.with_slots(rows.select("src_file", "createtime", "userid", "word", "ranking"), gap).groupBy(
+        return searches.with_slots(_clean(lines), gap).groupBy(
             "userid", "slot", "word").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
                                           F.min("ranking").alias("best"))
 
@@ -40,6 +45,48 @@ def stream_search_sessions(spark: SparkSession, data_dir: str, gap: int = search
                     "searches", "queries", "best_ranking"))
 
 
-JOBS = ["stream_search_sessions"]
+def search_trending_queries(spark: SparkSession, data_dir: str, n: int = 10, hours: int = 24,
+                            run_dir: str | None = None) -> DataFrame:
+    """For every full hour, the ``n`` queries whose clicks over the last ``hours`` rose most
+    against as many hours before, from log files as they arrive.
+
+    The stream adds to clicks per query and hour, each log line once, so files may come in
+    any order; a run with the same ``run_dir`` goes on where the last one stopped.
+    """
+    run = run_dir or new_run_dir(spark, "trending_queries")
+
+    def hourly(lines: DataFrame) -> DataFrame:
+        hour = F.floor(F.col("at") / 3600).alias("hour")
+        return searches.with_slots(_clean(lines)).groupBy(searches.query_text().alias("query"), hour).agg(F.count(F.lit(1)).alias("n"))
+
+    lines = sources.table_stream(spark, data_dir, "query_log_raw").select("src_file", "line_no", "line")
+    kept = words.run_additive_query(spark, lines, hourly, ["query", "hour"], ["n"], run, once=["src_file", "line_no"])
+    first, last = kept.agg(F.min("hour"), F.max("hour")).first()
+    # an hour's clicks count for the windows that end in the next hours, then as those before
+    ends = kept.withColumn("end", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + 2 * hours))).where(
+        F.col("end").between((first or 0) + 2 * hours, (last or 0) + 1))
+    recent = F.col("end") - F.col("hour") <= hours
+    counts = ends.groupBy("end", "query").agg(F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("clicks"),
+                                              F.sum(F.when(recent, 0).otherwise(F.col("n"))).alias("clicks_before"))
+    rising = counts.withColumn("rise", F.col("clicks") - F.col("clicks_before")).where("rise > 0")
+    top = ranking.top_n_per_group(rising, ["end"], [F.col("rise").desc(), F.col("query")], n)
+    return top.select(F.timestamp_seconds(F.col("end") * 3600).alias("window_end"), "rank", "query", "clicks", "clicks_before", "rise")
+
+
+JOBS = ["stream_search_sessions", "search_trending_queries"]
 
-REFERENCE_SQL = {"stream_search_sessions": searches.SESSIONS_SQL}
+REFERENCE_SQL = {
+    "stream_search_sessions": searches.SESSIONS_SQL,
+    "search_trending_queries": "WITH " + searches.TIMED_CTE + """,
+h AS (SELECT query, CAST(floor(sec / 3600) AS BIGINT) AS hour, count(*) AS n FROM timed WHERE sec IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT unnest(generate_series(min(hour) + 48, max(hour) + 1)) AS hour_end FROM h),
+c AS (SELECT hour_end, query, coalesce(sum(n) FILTER (hour >= hour_end - 24), 0) AS clicks,
+             coalesce(sum(n) FILTER (hour < hour_end - 24), 0) AS clicks_before
+      FROM e JOIN h ON hour < hour_end AND hour >= hour_end - 48 GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_end ORDER BY clicks - clicks_before DESC, query) AS rank
+      FROM c WHERE clicks > clicks_before)
+SELECT to_timestamp(hour_end * 3600) AS window_end, CAST(rank AS INTEGER) AS rank, query, CAST(clicks AS BIGINT) AS clicks,
+       CAST(clicks_before AS BIGINT) AS clicks_before, CAST(clicks - clicks_before AS BIGINT) AS rise
+FROM r WHERE rank <= 10
+""",
+}

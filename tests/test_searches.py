@@ -45,6 +45,39 @@ def test_next_queries_cross_slots_and_skip_repeats(spark, tmp_dir):
     assert got == {("a", 1): ("b", 1, 0.5), ("a", 2): ("c", 1, 0.5), ("b", 1): ("a", 1, 1.0)}
 
 
+def test_dwell_times_cross_slots_and_end_with_the_session(spark, tmp_dir):
+    f = "qlog/2026-03-02/a"
+    _log(spark, tmp_dir, [(f, 1, "10:29:00", "u", "a"), (f, 2, "10:29:00", "u", "a"), (f, 3, "10:31:00", "u", "b"), (f, 3, "10:31:00", "u", "b"),
+                          (f, 4, "12:00:00", "u", "b"), (f, 5, "99:00:00", "u", "b")])
+    got = [tuple(r) for r in searches.search_result_dwell_time(spark, tmp_dir).collect()]
+    assert got == [("h", 4, 2, 60.0)]
+
+
+def test_word_associations_count_long_queries_and_common_words(spark, tmp_dir):
+    f = "qlog/2026-03-02/a"
+    many = " ".join(f"w{i}" for i in range(300))
+    queries = ["the cat sat"] * 5 + ["the dog"] * 5 + ["the the"] * 20 + [many] * 5 + [""]
+    _log(spark, tmp_dir, [(f, i, "10:00:00", "u", q) for i, q in enumerate(queries)])
+    got = {(r.word, r["rank"]): (r.other, r.both, round(r.lift, 6)) for r in searches.query_word_associations(spark, tmp_dir).collect()}
+    assert got[("cat", 1)] == ("sat", 5, 7.0) and got[("cat", 2)] == ("the", 5, round(35 / 30, 6)) and ("cat", 3) not in got
+    assert [got[("the", n)][0] for n in (1, 2, 3)] == ["cat", "dog", "sat"]  # equal lifts, by spelling
+    assert [got[("w7", n)][0] for n in range(1, 6)] == ["w0", "w1", "w10", "w100", "w101"] and len(got) == 1500 + 3 + 2 + 2 + 1
+
+
+def test_trending_queries_take_late_files_after_a_restart(spark, tmp_dir):
+    day = lambda n: f"qlog/2026-03-0{n}/a"
+    run = os.path.join(tmp_dir, "run")
+
+    def trends():
+        return sorted((r.window_end.strftime("%d %H"), r["rank"], r["query"], r.clicks, r.clicks_before)
+                      for r in stream_searches.search_trending_queries(spark, tmp_dir, run_dir=run).collect())
+
+    _log(spark, tmp_dir, [(day(1), 1, "10:30:00", "u", "a"), (day(3), 1, "09:00:00", "u", "a"), (day(3), 2, "09:59:59", "u", "b")])
+    assert trends() == [("03 10", 1, "b", 1, 0)]  # "a" was as frequent the day before
+    _log(spark, tmp_dir, [(day(2), 2, "10:00:00", "u", "a"), (day(2), 1, "12:00:00", "u", "b"), (day(3), 2, "09:59:59", "u", "b")], "append")
+    assert trends() == [("03 10", 1, "b", 2, 0), ("03 10", 2, "a", 2, 1)]
+
+
 def test_reconciliation_sets_bad_records_aside_and_hands_over_differences(spark, tmp_dir):
     t = dt.datetime(2026, 3, 2, 10, 30)
     tables = {
