@@ -1,11 +1,12 @@
 """Pack documents into training windows of several lengths.
 
-Every document first fills windows of the longest size on its own.  What is left
-goes to the tier of the smallest window that holds it.  Tiers are packed from
-the longest to the shortest: each window takes one document of its tier, then
-its gap is filled with whole documents of shorter tiers, largest first, and the
-last gap with the head of one more document, whose rest returns to its tier.
-Windows are thus full, and most documents stay in one piece.
+A document belongs to the tier of the smallest window that holds it; longer ones first
+fill windows of the longest size on their own, and leave a rest.  Tiers are packed from
+the longest to the shortest.  Each window takes the longest document of its tier, then
+ever the longest shorter one that fits and takes up at least half of the gap, so that
+short documents are left for short windows.  The last gap is filled from rests, which
+are parts of cut documents anyway.  Windows are thus full, and a document that fits a
+window is cut only when no rest is at hand.
 """
 
 from __future__ import annotations
@@ -28,35 +29,57 @@ _NAMES = [x.split()[0] for x in PIECE_SCHEMA.split(", ")]
 
 
 class Packer:
-    """Windows of one task.  Holds what is left of documents until it is packed;
-    ``flush_tokens`` bounds it."""
+    """Windows of one task.  Holds documents and rests until they are packed; the caller
+    bounds ``held``, their tokens."""
 
     def __init__(self, sizes: tuple[int, ...], first_id: int):
         self.sizes = sorted(sizes)
-        self.tiers: list[list[tuple]] = [[] for _ in self.sizes]
+        self.whole: list[list[tuple]] = [[] for _ in range(self.sizes[-1] + 1)]  # uncut documents by length
+        self.lengths = 0  # bit n is set if a document of n tokens waits
+        self.rests: list[tuple] = []
         self.held = 0
         self.next_id = first_id
         self.windows_out = dict.fromkeys(self.sizes, 0)
         self.out: list[tuple] = []
 
-    def _route(self, piece: tuple) -> None:
-        """``piece``: document, its tokens, start of the piece, ids of the piece."""
-        n = len(piece[3])
-        self.tiers[next(i for i, s in enumerate(self.sizes) if n <= s)].append(piece)
-        self.held += n
+    def _longest(self, most: int) -> int:
+        """The length of the longest waiting document of up to ``most`` tokens, or 0."""
+        return max(0, (self.lengths & ((2 << most) - 1)).bit_length() - 1)
 
-    def _take(self, tier: int) -> tuple:
-        piece = self.tiers[tier].pop()
-        self.held -= len(piece[3])
+    def _take(self, length: int) -> tuple:
+        piece = self.whole[length].pop()
+        if not self.whole[length]:
+            self.lengths ^= 1 << length
+        self.held -= length
         return piece
 
+    def _cut(self, piece: tuple, gap: int) -> tuple:
+        """The head of a piece (document, its tokens, start, ids) that fills ``gap``; what is
+        left of it becomes a rest."""
+        doc_id, total, start, ids = piece
+        if len(ids) > gap:
+            self.rests.append((doc_id, total, start + gap, ids[gap:]))
+            self.held += len(ids) - gap
+        return doc_id, total, start, ids[:gap]
+
+    def _take_rest(self, gap: int) -> tuple:
+        piece = self.rests.pop()
+        self.held -= len(piece[3])
+        return self._cut(piece, gap)
+
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         longest, at = self.sizes[-1], 0
         while len(ids) - at >= longest:
             self._emit([(doc_id, len(ids), at, ids[at:at + longest])], longest)
             at += longest
         if at < len(ids):
-            self._route((doc_id, len(ids), at, ids[at:].copy()))
+            piece = (doc_id, len(ids), at, ids[at:].copy())
+            self.held += len(piece[3])
+            if at:
+                self.rests.append(piece)
+            else:
+                self.whole[len(ids)].append(piece)
+                self.lengths |= 1 << len(ids)
 
     def _emit(self, pieces: list[tuple], size: int) -> None:
         number, offset = self.windows_out[size], 0  # among the task's windows of this size
@@ -67,32 +90,30 @@ class Packer:
             offset += len(ids)
         self.next_id += 1
 
-    def _filler(self, tier: int, gap: int) -> int | None:
-        """The largest tier up to ``tier`` with a document that fits the gap at its end."""
-        return next((i for i in range(tier, -1, -1) if self.tiers[i] and len(self.tiers[i][-1][3]) <= gap), None)
+    def _fill(self, gap: int) -> list[tuple]:
+        """Pieces that fill ``gap``, or all that are left if they are fewer."""
+        pieces = []
+        while gap and self.held:
+            fit = self._longest(gap)
+            if fit and (2 * fit >= gap or not self.rests):
+                pieces.append(self._take(fit))
+            elif self.rests:
+                pieces.append(self._take_rest(gap))
+            else:  # only documents longer than the gap are left
+                pieces.append(self._cut(self._take((self.lengths & -self.lengths).bit_length() - 1), gap))
+            gap -= len(pieces[-1][3])
+        return pieces
 
     def pack(self, last: bool = False) -> None:
-        """Fill windows while enough documents are left to fill them; with
-        ``last`` pack everything, so that one window may stay short."""
-        for tier in self.tiers:
-            tier.sort(key=lambda p: len(p[3]))
-        for tier in reversed(range(len(self.sizes))):
-            size = self.sizes[tier]
-            while self.tiers[tier] and (self.held >= size or last):
-                window, gap = [self._take(tier)], size
-                gap -= len(window[0][3])
-                while gap and self.held:
-                    fit = self._filler(tier, gap)
-                    if fit is not None:
-                        window.append(self._take(fit))
-                        gap -= len(window[-1][3])
-                        continue
-                    i = next(i for i, t in enumerate(self.tiers) if t)
-                    doc_id, total, start, ids = self._take(i)
-                    window.append((doc_id, total, start, ids[:gap]))
-                    self._route((doc_id, total, start + gap, ids[gap:]))
-                    gap = 0
-                self._emit(window, size)
+        """Fill windows while enough tokens are left to fill them; with ``last`` pack
+        everything, so that one window may stay short."""
+        for shorter, size in reversed(list(zip([0, *self.sizes[:-1]], self.sizes, strict=True))):
+            while (length := self._longest(size)) > shorter and (self.held >= size or last):
+                first = self._take(length)
+                self._emit([first, *self._fill(size - length)], size)
+        while self.held >= self.sizes[-1] or (last and self.held):
+            size = next((s for s in self.sizes if s >= self.held), self.sizes[-1])
+            self._emit(self._fill(size), size)
 
     def drain(self) -> pa.RecordBatch:
         rows, self.out = self.out, []

@@ -95,6 +95,40 @@ def test_packing_covers_every_id_once_in_gapless_windows(spark):
     assert sum(sum(n for _, n, _ in w) < w[0][2] for w in windows.values()) <= docs.rdd.getNumPartitions()
 
 
+def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    docs, rows = documents(spark)
+    plain = Tokenizer.from_file(text.tokenizer_file())
+    want = sorted(tuple([*plain.encode(t or "", add_special_tokens=False).ids, 1]) for _, t in rows)
+    pieces = {}
+    for p in packing.pack_documents(docs.withColumn("doc_id", F.monotonically_increasing_id()), text.tokenizer_file()).collect():
+        pieces.setdefault(p.doc_id, []).append((p.start, p.length, p.ids_crc32, p.doc_tokens))
+
+    def cut(ids, own):
+        return [(s, n, zlib.crc32(np.array(ids[s:s + n], "<u4")), len(ids)) for s, n, _, _ in own]
+
+    for own in map(sorted, pieces.values()):
+        assert [s for s, _, _, _ in own] == list(np.cumsum([0, *(n for _, n, _, _ in own)]))[:-1]
+        match = next(i for i, ids in enumerate(want) if len(ids) == own[0][3] and cut(ids, own) == own)
+        want.pop(match)
+    assert not want
+
+
+def test_every_tier_gets_windows_and_fitting_documents_stay_whole():
+    r = np.random.default_rng(3)
+    packer, lengths = packing.Packer((8, 16, 32, 64), 0), [*r.integers(1, 60, 3000), *r.integers(64, 400, 400)]
+    for i, n in enumerate(lengths):
+        packer.add(i, np.arange(n, dtype=np.uint32))
+    packer.pack(last=True)
+    assert packer.held == 0 and all(packer.windows_out.values())
+    pieces = {}
+    for doc, start, n, _, total, _, _, _, _ in packer.out:
+        pieces.setdefault(doc, []).append((start, n, total))
+    assert all(sum(n for _, n, _ in own) == lengths[doc] for doc, own in pieces.items()) and len(pieces) == len(lengths)
+    assert sum(len(own) > 1 for own in pieces.values() if own[0][2] <= 64) <= 30
+
+
 def test_step_groups_are_even_over_small_partitions(spark):
     r = random.Random(7)
     docs = spark.createDataFrame([(i, sentence(r, 400)) for i in range(120)], "doc_id long, text string").repartition(12)
