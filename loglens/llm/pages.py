@@ -1,14 +1,16 @@
 """Main text of web pages.
 
 The markup gives text blocks and says which of them lie in an article and which in
-page furniture (menus, footers, forms and the like).  Where a page marks no article,
-its blocks are compared with those of the page with the nearest URL on the same host:
-blocks in their longest common subsequence belong to the site's template and go.
+page furniture (menus, footers, forms and the like).  Every page's blocks are compared
+with those of the page with the nearest URL on the same host: blocks in their longest
+common subsequence may belong to the site's template.  They go unless the markup shows
+that they are part of the article, where passages may well be repeated.
 """
 
 from __future__ import annotations
 
 import bisect
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -45,6 +47,10 @@ _NAMED = re.compile(rf"(?<![a-z])(?<!has[-_])(?<!no[-_])(?<!with[-_])(?<!without
 _WHOLLY = re.compile(rf"(?:{_WORDS}[-_]?)+(?:[-_]?(?:area|bar|block|box|buttons?|container|form|item|links?|list|panel|section|thread|wrapper))?", re.I)
 _MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
 _STOPS = re.compile("[>\"']")
+_MANY_PAIRS = 100_000  # of equal blocks in two pages
+# what the markup says of a block: text of the article, text of an element in it whose name hints at
+# furniture, or text outside
+_OWN, _DOUBTFUL, _OUTSIDE = range(3)
 
 
 def _is_furniture(attributes: str, in_article: bool) -> bool:
@@ -87,12 +93,13 @@ def _tags(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
 
 
 class _Place(NamedTuple):
-    """Where text lies: the furniture around its article, its article (0: none), and
-    whether it is furniture itself."""
+    """Where text lies: the furniture around its article, its article (0: none),
+    whether it is furniture itself, and whether a name in its article hints at that."""
 
     around: int = 0
     article: int = 0
     skipped: bool = False
+    doubtful: bool = False
 
 
 class _Open:
@@ -140,7 +147,13 @@ class _Open:
 
 def blocks(page: str) -> tuple[list[str], list[str]]:
     """Text blocks of a page in order: those of its article or main part, and all
-    others.  Furniture is left out of both.
+    others.  Furniture is left out of both."""
+    found = _judged(page)
+    return [line for kind, line in found if kind != _OUTSIDE], [line for kind, line in found if kind == _OUTSIDE]
+
+
+def _judged(page: str) -> list[tuple[int, str]]:
+    """Text blocks of a page in order, without furniture, and what the markup says of each.
 
     What looks like furniture may be a wrapper around the page.  A main part in it
     counts like any other.  Articles in it do if one of them is longer than all text
@@ -194,6 +207,8 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         elif not place.skipped and (name in _FURNITURE or name == ("form" if place.article else "header")
                                     or _is_furniture(attributes, bool(place.article))):
             place = _Place(number, 0, True)
+        elif place.article and not place.doubtful and _is_furniture(attributes, False):
+            place = place._replace(doubtful=True)
         elements.begin(name, place)
     hold(page[at:])
     close()
@@ -201,7 +216,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
     wrapped: dict[_Place, int] = defaultdict(int)
     for place, line in found:
         if place.around:
-            wrapped[place] += len(line)
+            wrapped[place._replace(doubtful=False)] += len(line)
     inside = any(p.article and not p.around for p, _ in found)
     wrapper = max(wrapped, key=wrapped.__getitem__, default=_Place())
     outside = sum(len(line) for p, line in found if not p.around and bool(p.article) == inside)
@@ -209,11 +224,11 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         inside = True
     elif inside:
         wrapper = _Place()
-    counted = [(bool(p.article) and (inside or not p.around), line) for p, line in found if p.around in (0, wrapper.around)]
-    return [line for own, line in counted if own], [line for own, line in counted if not own]
+    return [((_DOUBTFUL if p.doubtful else _OWN) if p.article and (inside or not p.around) else _OUTSIDE, line)
+            for p, line in found if p.around in (0, wrapper.around)]
 
 
-def common(a: Sequence[str], b: Sequence[str]) -> set[int]:
+def common(a: Sequence, b: Sequence) -> set[int]:
     """Places in ``a`` of a longest common subsequence of ``a`` and ``b``."""
     head = 0
     while head < min(len(a), len(b)) and a[head] == b[head]:
@@ -224,6 +239,9 @@ def common(a: Sequence[str], b: Sequence[str]) -> set[int]:
     where = defaultdict(list)
     for j in range(len(b) - tail - 1, head - 1, -1):
         where[b[j]].append(j)
+    ends_kept = {*range(head), *range(len(a) - tail, len(a))}
+    if sum(len(where.get(a[i], ())) for i in range(head, len(a) - tail)) > _MANY_PAIRS:
+        return ends_kept | {head + i for i in _common_of_repeated(a[head:len(a) - tail], b[head:len(b) - tail])}
     ends: list[int] = []  # smallest end in b of a common subsequence of each length
     links: list[tuple | None] = []
     for i in range(head, len(a) - tail):
@@ -235,7 +253,7 @@ def common(a: Sequence[str], b: Sequence[str]) -> set[int]:
                 links.append(link)
             else:
                 ends[k], links[k] = j, link
-    out = {*range(head), *range(len(a) - tail, len(a))}
+    out = ends_kept
     link = links[-1] if links else None
     while link:
         out.add(link[0])
@@ -243,21 +261,45 @@ def common(a: Sequence[str], b: Sequence[str]) -> set[int]:
     return out
 
 
+def _common_of_repeated(a: Sequence, b: Sequence) -> set[int]:
+    """The same for sequences that repeat few values, such as the cells of a large table: a
+    step handles all places of ``b`` at once, as bits that are 0 where the length grows."""
+    where: dict = defaultdict(int)
+    for j, x in enumerate(b):
+        where[x] |= 1 << j
+    every = (1 << len(b)) - 1
+    rows = [every]
+    for x in a:
+        met = rows[-1] & where.get(x, 0)
+        rows.append((rows[-1] + met | rows[-1] - met) & every)
+    out, i, j = set(), len(a), len(b)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        else:
+            i -= 1
+            if rows[i] >> j - 1 & 1:
+                out.add(i)
+                j -= 1
+    return out
+
+
 class _End(NamedTuple):
     """The first or last page of a task: its host, its blocks, and those of the nearest
     different page of the host in the task, if any."""
 
     host: str
-    own: list[str]
-    other: list[str] | None
+    own: list[int]
+    other: list[int] | None
 
 
-def _without_shared(own: Sequence[str], other: Sequence[str]) -> str:
-    shared = common(own, other)
-    return "\n".join(x for i, x in enumerate(own) if i not in shared)
+def _shared(own: Sequence[int], other: Sequence[int]) -> list[bool]:
+    """For each block of a page, whether it is in the text it has in common with another."""
+    places = common(own, other)
+    return [i in places for i in range(len(own))]
 
 
-def _neighbour(ends: dict[int, list[_End]], part: int) -> Sequence[str]:
+def _neighbour(ends: dict[int, list[_End]], part: int) -> Sequence[int]:
     """Blocks of the nearest different page of the host before the first page of a task,
     or else after it; ``ends`` has the first and last page of every task."""
     first, last = ends[part]
@@ -279,30 +321,24 @@ def _neighbour(ends: dict[int, list[_End]], part: int) -> Sequence[str]:
     return ()
 
 
-def main_text(pages: DataFrame) -> DataFrame:
-    """Main text of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``,
-    ``text`` and ``n_chars``.
+def shared_blocks(pages: DataFrame) -> DataFrame:
+    """For each of ``pages`` (``k1``, ``k2``, ``page_id``, ``url``, ``html``), which of its blocks it shares with
+    the page of the nearest URL on its host: ``k1``, ``k2`` and the array ``shared``.
 
-    Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by a line feed.  A null or empty page has an empty text.  In a
-    page without an article or main element, blocks shared with its neighbour in URL
-    order on the same host are deleted; a neighbour with exactly the same blocks is a
-    copy and says nothing about the template, so the one before it counts.  Other
-    columns are ignored, repeated rows are kept.
+    A neighbour with exactly the same blocks is a copy and says nothing about the template, so the
+    one before it counts.  Blocks are compared by 64-bit hashes, so that no text is moved.
     """
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [blocks(h or "") for h in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"),
-                 pa.array(["\n".join(a) if a else None for a, _ in found], pa.string()),
-                 pa.array([b for _, b in found], pa.list_(pa.string()))], ["page_id", "url", "text", "others"])
-
-    def differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts of the pages without an article.  The neighbour of a task's first pages
-        may lie in another task, so these come without text, and a last row tells what
-        the task's ends look like."""
+            lines = [[int.from_bytes(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+                      for _, line in _judged(h or "")] for h in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("k1", "k2", "page_id", "url")), pa.array(lines, pa.list_(pa.int64()))],
+                                             ["k1", "k2", "page_id", "url", "lines"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The neighbour of a task's first pages may lie in another task, so these come without
+        a result, and a last row tells what the task's ends look like."""
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
@@ -310,59 +346,95 @@ def main_text(pages: DataFrame) -> DataFrame:
         before: dict | None = None
         start: _End | None = None
 
-        def cleaned(row: dict, other: Sequence[str]) -> dict:
-            return {"page_id": row["page_id"], "url": row["url"], "text": _without_shared(row["others"], other)}
+        def result(row: dict, other: Sequence[int]) -> dict:
+            return {"k1": row["k1"], "k2": row["k2"], "shared": _shared(row["lines"], other)}
 
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 if before is not None and before["host"] != row["host"]:
-                    out += [cleaned(r, ()) for r in waiting]
+                    out += [result(r, ()) for r in waiting]
                     waiting, before = [], row | {"pair": None}
                 elif before is None:
                     before = row | {"pair": None}
-                    start = _End(row["host"], row["others"], None)
-                elif row["others"] != before["others"]:
-                    out += [cleaned(r, row["others"]) for r in waiting]
+                    start = _End(row["host"], row["lines"], None)
+                elif row["lines"] != before["lines"]:
+                    out += [result(r, row["lines"]) for r in waiting]
                     if start.other is None and before["pair"] is None and row["host"] == start.host:
-                        start = start._replace(other=row["others"])
-                    waiting, before = [], row | {"pair": before["others"]}
-                if row["bare"]:
-                    if before["pair"] is not None:
-                        out.append(cleaned(row, before["pair"]))
-                    elif row["host"] == start.host:
-                        out.append({"page_id": row["page_id"], "url": row["url"], "part": part})
-                    else:
-                        waiting.append(row)
-            yield pa.RecordBatch.from_pylist(out, _TEXT)
-        out = [cleaned(r, ()) for r in waiting]
+                        start = start._replace(other=row["lines"])
+                    waiting, before = [], row | {"pair": before["lines"]}
+                if before["pair"] is not None:
+                    out.append(result(row, before["pair"]))
+                elif row["host"] == start.host:
+                    out.append({"k1": row["k1"], "k2": row["k2"], "part": part})
+                else:
+                    waiting.append(row)
+            yield pa.RecordBatch.from_pylist(out, _SHARED)
+        out = [result(r, ()) for r in waiting]
         if before is not None:
-            last = _End(before["host"], before["others"], before["pair"])
+            last = _End(before["host"], before["lines"], before["pair"])
             out.append({"part": part, "ends": [e._asdict() for e in (start, last)]})
-        yield pa.RecordBatch.from_pylist(out, _TEXT)
+        yield pa.RecordBatch.from_pylist(out, _SHARED)
 
-    found = stored(pages.select(F.col("page_id").cast("long"), "url", "html")
-                   .mapInArrow(parsed, "page_id long, url string, text string, others array<string>"), "page-blocks")
+    found = stored(pages.select("k1", "k2", "page_id", "url", "html").mapInArrow(
+        hashed, "k1 long, k2 long, page_id long, url string, lines array<long>"), "page-blocks")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     path = F.regexp_replace("url", r"^\w+://[^/?#]*", "")
-    order = ["host", "path", "page_id"]
-    texts = stored(found.select("page_id", "url", "others", F.col("text").isNull().alias("bare"), host.alias("host"), path.alias("path"))
-                   .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(differenced, _TEXT_COLUMNS), "page-texts")
-    ends = {r.part: [_End(*e) for e in r.ends] for r in texts.where("ends IS NOT NULL").select("part", "ends").collect()}
-    open_parts = [r.part for r in texts.where("ends IS NULL AND part IS NOT NULL").select("part").distinct().collect()]
+    order = ["host", "path", "page_id", "k1", "k2"]
+    results = stored(found.select("k1", "k2", "page_id", "lines", host.alias("host"), path.alias("path"))
+                     .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compared, _SHARED_COLUMNS), "page-shared")
+    ends = {r.part: [_End(*e) for e in r.ends] for r in results.where("ends IS NOT NULL").select("part", "ends").collect()}
+    open_parts = [r.part for r in results.where("ends IS NULL AND part IS NOT NULL").select("part").distinct().collect()]
     firsts = pages.sparkSession.createDataFrame(
-        [(p, _without_shared(ends[p][0].own, _neighbour(ends, p))) for p in open_parts], "part long, first string")
-    bare = (texts.where("ends IS NULL").join(firsts, "part", "left")
-            .select("page_id", "url", F.coalesce("text", "first").alias("text")))
-    both = found.where("text IS NOT NULL").select("page_id", "url", "text").unionByName(bare)
-    return both.withColumn("n_chars", F.length("text").cast("long"))
-
-
-_TEXT_COLUMNS = ("page_id long, url string, text string, part long, "
-                 "ends array<struct<host: string, own: array<string>, other: array<string>>>")
-_TEXT = pa.schema([
-    ("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("part", pa.int64()),
-    ("ends", pa.list_(pa.struct([("host", pa.string()), ("own", pa.list_(pa.string())), ("other", pa.list_(pa.string()))])))])
+        [(p, _shared(ends[p][0].own, _neighbour(ends, p))) for p in open_parts], "part long, first array<boolean>")
+    return (results.where("ends IS NULL").join(F.broadcast(firsts), "part", "left")
+            .select("k1", "k2", F.coalesce("shared", "first").alias("shared")))
+
+
+def main_text(pages: DataFrame) -> DataFrame:
+    """Main text of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``,
+    ``text``, ``n_chars`` and ``n_shared``, the number of blocks outside page furniture that
+    the page shares with its neighbour in URL order on the same host.
+
+    Character references are decoded, white space in a block becomes one space, and
+    blocks are joined by a line feed.  A null or empty page has an empty text.  Shared blocks
+    are deleted from a page without an article or main element.  In an article they are deleted
+    if an element's name hints at furniture, unless the neighbour has all the rest of the article
+    too and so is a version of the same page.  Other columns are ignored, repeated rows are kept.
+    """
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_judged(h or "") for h in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("page_id", "url", "k1", "k2")), pa.array([[k for k, _ in f] for f in found], pa.list_(pa.int8())),
+                 pa.array([[line for _, line in f] for f in found], pa.list_(pa.string()))], ["page_id", "url", "k1", "k2", "kinds", "lines"])
+
+    # equal rows have equal keys and results
+    content = ("page_id", "url", "html")
+    keyed = pages.select(F.col("page_id").cast("long"), "url", "html").select(
+        *content, F.xxhash64(*content).alias("k1"), F.xxhash64(F.lit(1), *content).alias("k2"))
+    shared = shared_blocks(keyed).groupBy("k1", "k2").agg(F.first("shared").alias("shared"))
+    found = keyed.mapInArrow(parsed, "page_id long, url string, k1 long, k2 long, kinds array<tinyint>, lines array<string>")
+    both = found.join(shared, ["k1", "k2"])
+    marked = F.exists("kinds", lambda k: k != _OUTSIDE)
+    version = F.forall(F.zip_with("kinds", "shared", lambda k, s: (k != _OWN) | s), lambda x: x)
+    flagged = both.select("page_id", "url", "kinds", "lines", "shared", marked.alias("marked"), version.alias("version"))
+
+    def stays(_, i):
+        kind, template = F.get("kinds", i), F.get("shared", i)
+        return F.when(F.col("marked"), (kind == _OWN) | (kind == _DOUBTFUL) & (F.col("version") | ~template)).otherwise(~template)
+
+    texts = flagged.select("page_id", "url", F.array_join(F.filter("lines", stays), "\n").alias("text"),
+                           F.size(F.filter("shared", lambda s: s)).cast("long").alias("n_shared"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")
+
+
+_SHARED_COLUMNS = ("k1 long, k2 long, shared array<boolean>, part long, "
+                   "ends array<struct<host: string, own: array<long>, other: array<long>>>")
+_SHARED = pa.schema([
+    ("k1", pa.int64()), ("k2", pa.int64()), ("shared", pa.list_(pa.bool_())), ("part", pa.int64()),
+    ("ends", pa.list_(pa.struct([("host", pa.string()), ("own", pa.list_(pa.int64())), ("other", pa.list_(pa.int64()))])))])
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -254,6 +254,17 @@ def test_page_text_and_url_differencing(spark):
     assert pages.main_text(df.limit(0)).count() == 0
 
 
+def test_shared_blocks_decide_where_an_article_leaves_doubt(spark):
+    page = ("<article><p>{0}</p><p>Said everywhere</p><div class='site-menu-hint'>Read our other pages</div>"
+            "<div class='related-work'>Work on {0}</div></article>")
+    made = [(1, "http://h/1", page.format("One")), (2, "http://h/2", page.format("Two")), (3, "http://z/1", page.format("Alone")),
+            (4, "http://v/1", page.format("Same")), (5, "http://v/1?print", page.format("Same") + "<p>Printed today")]
+    got = {r.page_id: (r.text, r.n_shared) for r in pages.main_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    whole = "{0}\nSaid everywhere\nRead our other pages\nWork on {0}"
+    assert got == {1: ("One\nSaid everywhere\nWork on One", 2), 2: ("Two\nSaid everywhere\nWork on Two", 2),
+                   3: (whole.format("Alone"), 0), 4: (whole.format("Same"), 4), 5: (whole.format("Same"), 4)}
+
+
 @pytest.mark.parametrize("page", [
     "<form action=x><nav>menu</nav><article><p>{}</article><label>Name</label><button>Send</button></form>",
     "<div class='layout has-sidebar'><article>{}</article><div class=sidebar><article>Teaser</article></div></div>",
@@ -316,6 +327,16 @@ def test_common_lines_are_a_longest_common_subsequence():
         assert len(kept) == best[-1][-1] and all(a[i] in rest for i in sorted(kept))
 
 
+def test_common_lines_of_large_tables(monkeypatch):
+    r = random.Random(3)
+    made = [[[r.choice("abcd") for _ in range(r.randint(0, 40))] for _ in range(2)] for _ in range(200)]
+    lengths = [len(pages.common(a, b)) for a, b in made]
+    monkeypatch.setattr(pages, "_MANY_PAIRS", 0)
+    for (a, b), length in zip(made, lengths):
+        kept, rest = pages.common(a, b), iter(b)
+        assert len(kept) == length and all(a[i] in rest for i in sorted(kept))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = np.random.default_rng(6)
     vectors = [*r.standard_normal((1500, 24)).tolist(), [0.0] * 24]
