@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.operators import ranking
+
 
 def period_start(ts: Column | str, seconds: int) -> Column:
     """Start of the tumbling ``seconds``-long period holding ``ts``, aligned to
@@ -96,3 +98,31 @@ def three_way_trend(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     out = out.withColumn("sign", sign.cast("int"))
     before = F.when(F.col("first"), F.lit(0)).otherwise(F.lag("sign", 1).over(w))
     return out.withColumn("score", (F.col("sign") + before).cast("int"))
+
+
+def top_rises(counts: DataFrame, key: str, period: str, count: str, length: int, n: int, first: int, last: int) -> DataFrame:
+    """For every ``end`` from ``first`` to ``last``, the ``n`` keys whose counts rose most: those of
+    the ``length`` whole-numbered periods before ``end`` (``recent``) against as many before these
+    (``before``).  Only a ``rise`` above 0 counts, ties go to the smaller key.  Rows of ``counts`` add up.
+
+    A key's rise changes only where a count comes in, gets old or drops out, and is kept as one row
+    for all ends in between.  Each such stretch is covered by two, perhaps overlapping, whose length is a
+    power of two.  Of those with the same place and length only the ``n`` best matter, so few
+    rows are left when they are spread over their ends.
+    """
+    c, at = F.col(count), F.col(period) + 1
+    zero = F.lit(0).cast("long")
+    changes = F.inline(F.array(*[F.struct((at + age).alias("start"), recent.cast("long").alias("recent"), before.cast("long").alias("before"))
+                                 for age, recent, before in ((0, c, zero), (length, -c, c), (2 * length, zero, -c))]))
+    # all steps up to the best stretches use this one exchange
+    steps = counts.repartition(key).select(key, changes).groupBy(key, "start").agg(F.sum("recent").alias("recent"), F.sum("before").alias("before"))
+    so_far = Window.partitionBy(key).orderBy("start")
+    levels = steps.select(key, "start", F.lead("start").over(so_far).alias("stop"), F.sum("recent").over(so_far).alias("recent"),
+                          F.sum("before").over(so_far).alias("before"))
+    rising = levels.withColumn("rise", F.col("recent") - F.col("before")).where("rise > 0")
+    sized = rising.withColumn("size", F.expr("shiftleft(1L, length(bin(stop - start)) - 1)"))
+    stretches = sized.withColumn("start", F.explode(F.array_distinct(F.array("start", F.col("stop") - F.col("size"))))).drop("stop")
+    order = [F.col("rise").desc(), F.col(key)]
+    best = ranking.top_n_per_group(stretches, ["start", "size"], order, n)
+    ends = best.select(F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("end"), key, "recent", "before", "rise")
+    return ranking.top_n_per_group(ends.where(F.col("end").between(first, last)).distinct(), ["end"], order, n)

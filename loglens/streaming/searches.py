@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.parsing import parse_once
-from loglens.operators import ranking
+from loglens.operators import trends
 from loglens.plans import search_log, searches
-from loglens.streaming import sources, words
+from loglens.streaming import sinks, sources, words
 from loglens.workspace import new_run_dir
 
 
 def _clean(lines: DataFrame) -> DataFrame:
     rows = search_log.classify_split(parse_once(search_log.with_fields(lines))).where(F.col("reason").isNull())
-    return rows.select("src_file", "createtime", "userid", "word", "ranking")
+    return rows.select("src_file", "line_no", "createtime", "userid", "word", "ranking")
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str, gap: int = searches.GAP_SECONDS,
@@ -55,21 +55,18 @@ def search_trending_queries(spark: SparkSession, data_dir: str, n: int = 10, hou
     """
     run = run_dir or new_run_dir(spark, "trending_queries")
 
-    def hourly(lines: DataFrame) -> DataFrame:
-        hour = F.floor(F.col("at") / 3600).alias("hour")
-        return searches.with_slots(_clean(lines)).groupBy(searches.query_text().alias("query"), hour).agg(F.count(F.lit(1)).alias("n"))
+    def hourly(clicks: DataFrame) -> DataFrame:
+        return clicks.groupBy("query", "hour").agg(F.count(F.lit(1)).alias("n"))
 
     lines = sources.table_stream(spark, data_dir, "query_log_raw").select("src_file", "line_no", "line")
-    kept = words.run_additive_query(spark, lines, hourly, ["query", "hour"], ["n"], run, once=["src_file", "line_no"])
-    first, last = kept.agg(F.min("hour"), F.max("hour")).first()
-    # an hour's clicks count for the windows that end in the next hours, then as those before
-    ends = kept.withColumn("end", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + 2 * hours))).where(
-        F.col("end").between((first or 0) + 2 * hours, (last or 0) + 1))
-    recent = F.col("end") - F.col("hour") <= hours
-    counts = ends.groupBy("end", "query").agg(F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("clicks"),
-                                              F.sum(F.when(recent, 0).otherwise(F.col("n"))).alias("clicks_before"))
-    rising = counts.withColumn("rise", F.col("clicks") - F.col("clicks_before")).where("rise > 0")
-    top = ranking.top_n_per_group(rising, ["end"], [F.col("rise").desc(), F.col("query")], n)
+    # parsed first, so that copies are looked for without carrying whole lines along
+    clicks = searches.with_slots(_clean(lines)).select(
+        "src_file", "line_no", searches.query_text().alias("query"), F.floor(F.col("at") / 3600).alias("hour"))
+    kept = words.run_additive_query(spark, clicks, hourly, ["query", "hour"], ["n"], run, once=["src_file", "line_no"])
+    added = sinks.read_history(spark, f"{run}/history", kept.schema)
+    first, last = added.agg(F.min("hour"), F.max("hour")).first()
+    top = trends.top_rises(added, "query", "hour", "n", hours, n, (first or 0) + 2 * hours, (last or 0) + 1).withColumnsRenamed(
+        {"recent": "clicks", "before": "clicks_before"})
     return top.select(F.timestamp_seconds(F.col("end") * 3600).alias("window_end"), "rank", "query", "clicks", "clicks_before", "rise")
 
 

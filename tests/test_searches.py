@@ -3,11 +3,12 @@ the external command on known rows.  All log lines, sales and messages are made
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from loglens.operators import extensions
+from loglens.operators import extensions, trends
 from loglens.plans import numbers, reconciliation, searches, visits
 from loglens.streaming import lag
 from loglens.streaming import searches as stream_searches
@@ -78,6 +79,18 @@ def test_trending_queries_take_late_files_after_a_restart(spark, tmp_dir):
     assert trends() == [("03 10", 1, "b", 2, 0), ("03 10", 2, "a", 2, 1)]
 
 
+def test_top_rises_match_a_count_of_every_window(spark):
+    r = random.Random(5)
+    made = [(r.choice("abcdefghij"), r.choice([r.randint(0, 60), 7]), r.randint(1, 3)) for _ in range(150)]
+    want = []
+    for end in range(5, 62):
+        clicks = lambda key, old: sum(c for k, p, c in made if k == key and 5 * old < end - p <= 5 * old + 5)
+        rises = sorted((clicks(k, 1) - clicks(k, 0), k) for k in "abcdefghij")
+        want += [(end, i, k, -rise) for i, (rise, k) in enumerate(rises[:3], 1) if rise < 0]
+    found = trends.top_rises(spark.createDataFrame(made, "key string, hour long, n long"), "key", "hour", "n", 5, 3, 5, 61)
+    assert sorted((x.end, x["rank"], x.key, x.rise) for x in found.collect()) == want
+
+
 def test_reconciliation_sets_bad_records_aside_and_hands_over_differences(spark, tmp_dir):
     t = dt.datetime(2026, 3, 2, 10, 30)
     tables = {
