@@ -5,18 +5,18 @@ into the calling query, so they run in whole-stage generated code with no
 Python round trip.  Unlike the classic Java helpers they return null for null
 input instead of failing.
 
-The row-count aggregate is a pandas grouped-aggregate UDF (Arrow batches, not
-rows).  Such UDFs have no partial step, so queries call it on salted
-sub-groups and add the partial counts up; a hot key is then spread over many
-tasks.
+The row-count aggregate is an Arrow grouped-aggregate UDF.  Such UDFs have no
+partial step and each call has a fixed cost, so one call counts the rows of many
+values.  Queries call it on groups of bounded size that hold whole sets of values,
+and add the partial counts up.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 SCALAR_FUNCTIONS = {
     # name: (signature, body)
@@ -34,13 +34,15 @@ def register_scalar_functions(spark: SparkSession) -> list[str]:
     return list(SCALAR_FUNCTIONS)
 
 
-@F.pandas_udf(LongType())
-def _row_count(values: pd.Series) -> int:
+@F.arrow_udf(ArrayType(StructType([StructField("value", StringType()), StructField("n", LongType())])))
+def _row_count(values: pa.Array) -> pa.Scalar:
     # every row counts, nulls included
-    return len(values)
+    counts = pa.StructArray.from_arrays(values.value_counts().flatten(), ["value", "n"])
+    return pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), counts)[0]
 
 
 def register_row_count(spark: SparkSession, name: str = "row_count") -> str:
-    """Register the row-counting aggregate (nulls counted) for SQL."""
+    """Register for SQL the aggregate that gives the number of rows of each value (null is
+    one too) as an array of ``value, n``."""
     spark.udf.register(name, _row_count)
     return name

@@ -11,6 +11,7 @@ they need; lines are parsed first and only those columns are shuffled.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ from loglens.operators import extensions, indexing, ranking, sampling
 from loglens.sources.files import read_table, write_bounded_files, write_parquet
 from loglens.workspace import new_run_dir
 
+ROWS_PER_CALL = 16_384  # of a user-defined aggregate
 STAGE_COLUMNS = ["src_file", "line_no", "f0", "f1", "f2", "f3", "f4", "f5"]
 CLEAN_COLUMNS = ["src_file", "line_no", "createtime", "userid", "word", "ranking", "searchindex", "url"]
 
@@ -222,20 +224,22 @@ def query_word_udf_stats(spark: SparkSession, data_dir: str, salt_buckets: int =
     aggregate, its length and whether it is all digits through the registered
     scalar functions, queried in SQL over a named view.
 
-    The aggregate runs per (word, salt) and the partial counts are summed, so
-    a very frequent word is split over ``salt_buckets`` groups.
+    The aggregate runs on groups of some ten thousand rows, whatever the number of
+    words, and the partial counts are summed.  Rows of a word share a group, but a very
+    frequent one is split over up to ``salt_buckets`` groups.
     """
     udfs.register_scalar_functions(spark)
     udfs.register_row_count(spark)
     view = f"clean_log_{uuid.uuid4().hex[:8]}"
     clean_log(spark, data_dir, "src_file", "line_no", "word").createOrReplaceTempView(view)
+    groups = max(1, math.ceil(read_raw_log(spark, data_dir).count() / ROWS_PER_CALL))
     return spark.sql(f"""
         WITH partial AS (
-          SELECT word, row_count(word) AS n
+          SELECT row_count(word) AS counts
           FROM {view}
-          GROUP BY word, pmod(xxhash64(src_file, line_no), {int(salt_buckets)}))
+          GROUP BY pmod(xxhash64(word, pmod(xxhash64(src_file, line_no), {int(salt_buckets)})), {groups}))
         SELECT word, CAST(sum(n) AS BIGINT) AS n, str_len(word) AS len, is_number(word) AS is_number
-        FROM partial GROUP BY word""")
+        FROM partial LATERAL VIEW inline(counts) AS word, n GROUP BY word""")
 
 
 SAMPLE_COLUMNS = ["src_file", "line_no", "userid", "word", "ranking", "searchindex", "url"]

@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from loglens.functions import udfs
 from loglens.plans import search_log as sl
 from tests.oracle import duck
 
@@ -89,3 +90,10 @@ def test_random_split_disjoint_complete(spark, sf001):
     assert parts.select("src_file", "line_no").distinct().count() == n == parts.count()
     share = parts.where("part = 0").count() / n
     assert abs(share - 0.75) <= 0.01 + 3 * math.sqrt(0.75 * 0.25 / n)
+
+
+def test_row_count_aggregate_counts_many_values_in_a_call(spark):
+    name = udfs.register_row_count(spark, "row_count_of_all")
+    spark.createDataFrame([(w,) for w in ["a", "b", None, "a", "", None]], "w string").createOrReplaceTempView("row_count_rows")
+    (counts,), = spark.sql(f"SELECT {name}(w) FROM row_count_rows").collect()
+    assert {r.value: r.n for r in counts} == {"a": 2, "b": 1, None: 2, "": 1} and len(counts) == 4
