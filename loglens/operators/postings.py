@@ -11,12 +11,15 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators import ranking
 
 BLOCK_DOCUMENTS = 4096
+_BLOCK_CHARACTERS = 16_000_000
 _SEARCHES_AT_ONCE = 2000
 
 
@@ -25,21 +28,42 @@ def letter_words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
 
 
+def _index_block(docs: pa.Table) -> pa.Table:
+    """The index rows of one block from its ``doc``, ``block`` and ``words``."""
+    docs = docs.append_column("length", pc.list_value_length(docs["words"])).sort_by(
+        [("doc", "ascending"), ("length", "ascending")])
+    ids, lengths = docs["doc"].to_numpy(), docs["length"].to_numpy()
+    coded = pa.concat_arrays([c.flatten() for c in docs["words"].chunks]).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    # rows that share id and length count as one document
+    same = np.cumsum(np.r_[True, (ids[1:] != ids[:-1]) | (lengths[1:] != lengths[:-1])]) - 1
+    owner = np.repeat(same, lengths)
+    position = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    order = np.lexsort((position, owner, codes))
+    codes, owner, position = codes[order], owner[order], position[order]
+    entry = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])])
+    row = np.searchsorted(same, owner[entry])
+    positions = pa.ListArray.from_arrays(pa.array(np.r_[entry, len(codes)], pa.int32()), pa.array(position, pa.int32()))
+    entries = pa.StructArray.from_arrays([pa.array(ids[row]), pa.array(lengths[row], pa.int32()), positions], ["doc", "length", "positions"])
+    word = np.flatnonzero(np.r_[True, codes[entry][1:] != codes[entry][:-1]])
+    return pa.table({"word": coded.dictionary.take(pa.array(codes[entry][word])), "block": pa.array(np.full(len(word), docs["block"][0].as_py()), pa.int32()),
+                     "entries": pa.ListArray.from_arrays(pa.array(np.r_[word, len(entry)], pa.int32()), entries)})
+
+
 def build_index(docs: DataFrame, doc_col: str, text_col: str) -> DataFrame:
     """``word, block, entries``: for each document of the block that has the word, its ``doc``
     id, its ``length`` in words and the 0-based ``positions`` of the word, by ascending id.
 
     Ids must be unique.  Documents without an id or a word are left out.  Blocks are dealt by a
-    hash of the id and hold about 4,096 documents, however ids are spread.
+    hash of the id and hold about 4,096 documents, however ids are spread, or fewer if these are
+    long.  Each is indexed in one task, so documents are shuffled whole and not word by word.
     """
+    n_docs, characters = docs.agg(F.count(F.lit(1)), F.sum(F.length(text_col))).first()
+    blocks = max(1, math.ceil(n_docs / BLOCK_DOCUMENTS), math.ceil((characters or 0) / _BLOCK_CHARACTERS))
     words = docs.where(F.col(doc_col).isNotNull()).select(F.col(doc_col).cast("long").alias("doc"), letter_words(text_col).alias("words"))
-    blocks = max(1, math.ceil(docs.count() / BLOCK_DOCUMENTS))
-    found = words.select("doc", F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int").alias("block"), F.size("words").alias("length"),
-                         F.posexplode("words").alias("position", "word"))
-    # both groupings below use this one exchange
-    per_doc = found.repartition("word", "block").groupBy("word", "block", "doc", "length").agg(
-        F.sort_array(F.collect_list("position")).alias("positions"))
-    return per_doc.groupBy("word", "block").agg(F.sort_array(F.collect_list(F.struct("doc", "length", "positions"))).alias("entries"))
+    dealt = words.where(F.size("words") > 0).select("doc", F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int").alias("block"), "words")
+    return dealt.groupBy("block").applyInArrow(
+        _index_block, "word string, block int, entries array<struct<doc: long, length: int, positions: array<int>>>")
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, id_col: str, text_col: str, in_order: bool = True) -> DataFrame:

@@ -48,3 +48,13 @@ def test_ranking_is_the_same_for_any_blocks(spark, texts, monkeypatch):
     assert ranked() == whole and [r[:2] for r in whole] == [(s, n) for s in (1, 2) for n in range(1, 6)]
     empty = postings.build_index(docs.limit(0), "id", "text")
     assert postings.rank_documents(empty, asked, "s", "text").count() == 0
+
+
+def test_documents_are_shuffled_whole_into_blocks_of_bounded_size(spark, texts, monkeypatch):
+    monkeypatch.setattr(postings, "_BLOCK_CHARACTERS", 100)
+    index = postings.build_index(spark.createDataFrame(texts, "id long, text string"), "id", "text")
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Aggregate" not in plan  # no row per word before the shuffle
+    assert index.select("block").distinct().count() > 5
+    entry, = index.where("word = 'red'").selectExpr("inline(entries)").where("doc = 103").collect()
+    assert (entry.length, entry.positions) == (3, [2])
