@@ -12,9 +12,15 @@ from loglens.streaming import sinks, sources, words
 from loglens.workspace import new_run_dir
 
 
-def _clean(lines: DataFrame) -> DataFrame:
-    rows = search_log.classify_split(parse_once(search_log.with_fields(lines))).where(F.col("reason").isNull())
-    return rows.select("src_file", "line_no", "createtime", "userid", "word", "ranking")
+PARSED = ["src_file", "line_no", "createtime", "userid", "word", "ranking"]
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return search_log.classify_split(parse_once(search_log.with_fields(lines))).select(*PARSED, "reason")
+
+
+def _clean(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNull()).select(*PARSED)
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str, gap: int = searches.GAP_SECONDS,
@@ -25,23 +31,30 @@ def stream_search_sessions(spark: SparkSession, data_dir: str, gap: int = search
     Each batch stores what it adds to its users' time slots, each log line once.  Late
     lines thus extend or merge sessions however late they are, and a run with the same
     ``run_dir`` and ``gap`` goes on where the last one stopped.
+
+    A slot that goes on with the session of the one before looks up where that began; any
+    other slot begins its own, so few slots are joined with the stored rows.
     """
     run = run_dir or new_run_dir(spark, "search_sessions")
 
-    def activity(lines: DataFrame) -> DataFrame:
-        return searches.with_slots(_clean(lines), gap).groupBy(
+    def activity(rows: DataFrame) -> DataFrame:
+        return searches.with_slots(_clean(rows), gap).groupBy(
             "userid", "slot", "word").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
                                           F.min("ranking").alias("best"))
 
     lines = sources.table_stream(spark, data_dir, "query_log_raw").select("src_file", "line_no", "line")
-    kept = words.run_additive_query(spark, lines, activity, ["userid", "slot", "word"], ["n"], run, once=["src_file", "line_no"],
+    # parsed first, so that copies are looked for without carrying whole lines along
+    kept = words.run_additive_query(spark, _parsed(lines), activity, ["userid", "slot", "word"], ["n"], run, once=["src_file", "line_no"],
                                     folds={"first": F.min, "last": F.max, "best": F.min})
-    slots = kept.groupBy("userid", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    sessions = searches.slot_sessions(slots, gap).select("userid", "slot", "session")
-    return (kept.join(sessions, ["userid", "slot"]).groupBy("userid", "session")
-            .agg(F.max("last").alias("_end"), F.sum("n").alias("searches"), F.count_distinct("word").alias("queries"),
-                 F.min("best").alias("best_ranking"))
-            .select("userid", F.timestamp_seconds("session").alias("session_start"), F.timestamp_seconds("_end").alias("session_end"),
+    # what the batches added need not be merged by query first: all figures below add up
+    added = sinks.read_history(spark, f"{run}/history", kept.schema)
+    slots = added.groupBy("userid", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    going_on = searches.slot_sessions(slots, gap).where("session < first").select("userid", "slot", "session")
+    begin = F.coalesce(F.floor(F.col("session") / gap), "slot").alias("begin")
+    return (added.join(going_on, ["userid", "slot"], "left").groupBy("userid", begin)
+            .agg(F.min("first").alias("_start"), F.max("last").alias("_end"), F.sum("n").alias("searches"),
+                 F.count_distinct("word").alias("queries"), F.min("best").alias("best_ranking"))
+            .select("userid", F.timestamp_seconds("_start").alias("session_start"), F.timestamp_seconds("_end").alias("session_end"),
                     "searches", "queries", "best_ranking"))
 
 
@@ -60,7 +73,7 @@ def search_trending_queries(spark: SparkSession, data_dir: str, n: int = 10, hou
 
     lines = sources.table_stream(spark, data_dir, "query_log_raw").select("src_file", "line_no", "line")
     # parsed first, so that copies are looked for without carrying whole lines along
-    clicks = searches.with_slots(_clean(lines)).select(
+    clicks = searches.with_slots(_clean(_parsed(lines))).select(
         "src_file", "line_no", searches.query_text().alias("query"), F.floor(F.col("at") / 3600).alias("hour"))
     kept = words.run_additive_query(spark, clicks, hourly, ["query", "hour"], ["n"], run, once=["src_file", "line_no"])
     added = sinks.read_history(spark, f"{run}/history", kept.schema)

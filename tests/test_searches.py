@@ -37,6 +37,22 @@ def test_late_lines_merge_sessions_after_a_restart(spark, tmp_dir):
     assert sessions() == [("u", "02 23:50:00", "03 00:20:01", 3, 2), known]
 
 
+def test_sessions_over_several_slots_count_each_query_once(spark, tmp_dir):
+    f = "qlog/2026-03-02/a"
+    rows = [(f, 1, "10:00:00", "u", "x"), (f, 2, "10:05:00", "u", "x"), (f, 3, "10:29:00", "u", "y"), (f, 4, "10:31:00", "u", "x"),
+            (f, 5, "11:00:00", "u", "z"), (f, 6, "11:30:01", "u", "x"), (f, 7, "11:31:00", "u", "x"), (f, 8, "11:32:00", "u", ""),
+            (f, 9, "10:00:00", "", "x"), (f, 9, "10:00:00", "", "x"), (f, 10, "", "u", "w"), ("qlog/none", 1, "10:00:00", "u", "w")]
+    _log(spark, tmp_dir, rows)
+    spark.createDataFrame([(f, 11, ""), (f, 12, "10:00:00\tu\t[v]\tone 2\th/v")], "src_file string, line_no long, line string").write.mode(
+        "append").parquet(os.path.join(tmp_dir, "query_log_raw.parquet"))
+    found = stream_searches.stream_search_sessions(spark, tmp_dir)
+    got = {(r.userid, f"{r.session_start:%H:%M:%S}"): (f"{r.session_end:%H:%M:%S}", r.searches, r.queries, r.best_ranking) for r in found.collect()}
+    assert got == {("u", "10:00:00"): ("11:00:00", 5, 3, 1), ("u", "11:30:01"): ("11:32:00", 3, 2, 1), ("", "10:00:00"): ("10:00:00", 1, 1, 1)}
+    # stored rows are shuffled for the join and for the sums of a session, not to merge them by query before
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_next_queries_cross_slots_and_skip_repeats(spark, tmp_dir):
     f = "qlog/2026-03-02/a"
     _log(spark, tmp_dir, [(f, 1, "10:29:00", "u", "a"), (f, 2, "10:29:30", "u", " a "), (f, 3, "10:31:00", "u", "b"),
