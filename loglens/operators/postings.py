@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators import ranking
+from loglens.workspace import work_root
 
 BLOCK_DOCUMENTS = 4096
 _BLOCK_CHARACTERS = 16_000_000
@@ -116,14 +117,21 @@ def rank_documents(index: DataFrame, searches: DataFrame, id_col: str, text_col:
     Each block returns only its own best documents, so a word that all documents have costs
     no shuffle of all documents for each search.
     """
-    # every document has one word at its first position, so these entries are the documents
-    firsts = F.explode(F.filter("entries", lambda e: e["positions"][0] == 0)).alias("e")
-    n_docs, mean_length = index.select(firsts).agg(F.count(F.lit(1)), F.avg("e.length")).first()
-    last_block = index.agg(F.max("block")).first()[0] or 0
     asked = searches.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("search_id"), F.explode(F.array_distinct(letter_words(text_col))).alias("word"))
-    needed = index.join(asked.select("word").distinct(), "word", "left_semi")
-    having = needed.groupBy("word").agg(F.sum(F.size("entries")).alias("d"))
+    words = asked.select("word").distinct()
+    # every document has one word at its first position, so these entries are the documents
+    firsts = F.filter("entries", lambda e: e["positions"][0] == 0).alias("firsts")
+    sizes = index.select("word", "block", F.size("entries").alias("d"), firsts).select(
+        "word", "block", "d", F.size("firsts").alias("docs"), F.reduce("firsts.length", F.lit(0).cast("long"), lambda a, b: a + b).alias("length"))
+    # one pass for the totals and the words asked for; all other words share the row without one
+    work_root(index.sparkSession)  # names the folder for checkpoints
+    counts = sizes.join(words.withColumnRenamed("word", "asked"), F.col("word") == F.col("asked"), "left").groupBy(
+        F.col("asked").alias("word")).agg(*[F.sum(c).alias(c) for c in ("d", "docs", "length")], F.max("block").alias("block")).checkpoint()
+    n_docs, length, last_block = (total or 0 for total in counts.agg(F.sum("docs"), F.sum("length"), F.max("block")).first())
+    mean_length = length / n_docs if n_docs else 1.0
+    needed = index.join(words, "word", "left_semi")
+    having = counts.select("word", "d")
     rarity = F.log1p((F.lit(n_docs) - F.col("d") + 0.5) / (F.col("d") + 0.5))
     worded = asked.join(having, "word").groupBy("search_id").agg(F.sort_array(F.collect_list(F.struct("word", rarity.alias("rarity")))).alias("w"))
     parts = max(1, math.ceil(searches.count() / _SEARCHES_AT_ONCE))
@@ -134,6 +142,6 @@ def rank_documents(index: DataFrame, searches: DataFrame, id_col: str, text_col:
     right = worded.select(F.explode(F.sequence(F.lit(0), F.lit(last_block))).alias("block"), part.alias("part"), "search_id",
                           F.col("w.word").alias("words"), F.col("w.rarity").alias("rarity"))
     found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInPandas(
-        _score_block(n, mean_length or 1.0), "search_id long, doc_id long, score double")
+        _score_block(n, mean_length), "search_id long, doc_id long, score double")
     order = [F.round("score", 6).desc(), F.col("doc_id")]
     return ranking.top_n_per_group(found, ["search_id"], order, n).select("search_id", "rank", "doc_id", "score")

@@ -58,3 +58,18 @@ def test_documents_are_shuffled_whole_into_blocks_of_bounded_size(spark, texts,
     assert index.select("block").distinct().count() > 5
     entry, = index.where("word = 'red'").selectExpr("inline(entries)").where("doc = 103").collect()
     assert (entry.length, entry.positions) == (3, [2])
+
+
+def test_ranking_reads_the_index_twice(spark, texts, small_blocks, tmp_dir):
+    postings.build_index(spark.createDataFrame(texts, "id long, text string"), "id", "text").write.parquet(f"{tmp_dir}/index")
+    index, read = spark.read.parquet(f"{tmp_dir}/index"), spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    asked = spark.createDataFrame([(1, "the"), (2, "RED été red"), (None, "blue"), (4, "")], "s long, text string")
+    found = postings.rank_documents(index.mapInArrow(watched, index.schema), asked, "s", "text", 5)
+    assert {r.search_id for r in found.collect()} == {1, 2}
+    assert read.value == 2 * index.count()  # once for word and document counts, once for the scores
