stream_device_outages: pass device state by row instead of by pandas frame

Symptom: the query used 3022 task seconds a GB, 1990 of them CPU time in Python, for little input.
Evidence: most devices have one to three messages, and a profile of the work per device showed nearly all of its time in building and converting a pandas frame for the result.
Fix: the state of a device takes and returns single rows, through Spark's own row interface for keyed state; other streams keep frames.
Effect: at 1 GB of input CPU 1010 -> 846 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3047 -> 1338 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1136 -> 750 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -43,6 +43,7 @@ class Outages(StatefulProcessor):
 
     STATE = "firsts array<long>, lasts array<long>, counts array<long>"
     RESULT = "silent_from long, silent_until long, messages long, status string"
+    SPAN = Row("device", "silent_from", "silent_until", "messages", "status")
 
     def __init__(self, silence: int):
         self.silence = silence
@@ -59,9 +60,9 @@ class Outages(StatefulProcessor):
         until = [first for first, _, _ in runs[1:]] + [None]
         return {last: (last, end, n, "open" if end is None else "ended") for (_, last, n), end in zip(runs, until)}
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         before = list(zip(*self.runs.get())) if self.runs.exists() else []
-        added = [run for batch in rows for run in zip(batch["first"].tolist(), batch["last"].tolist(), batch["n"].tolist())]
+        added = [(row["first"], row["last"], row["n"]) for row in rows]
         runs: list[tuple] = []
         for first, last, n in sorted(before + added):
             if runs and first - runs[-1][1] <= self.silence:
@@ -75,17 +76,12 @@ class Outages(StatefulProcessor):
         old, new = self._spans(before), self._spans(runs)
         changed = [span for at, span in new.items() if old.get(at) != span]
         changed += [(at, None, 0, "void") for at in old.keys() - new.keys()]
-        if changed:
-            yield self._frame(key, changed)
+        for span in changed:
+            yield self.SPAN(*key, *span)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         _, last, n = list(zip(*self.runs.get()))[-1]
-        yield self._frame(key, [(last, None, n, "silent")])
-
-    @staticmethod
-    def _frame(key: tuple, spans: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame([(*key, *s) for s in spans], columns=["device", "silent_from", "silent_until", "messages", "status"])
-        return out.astype({"silent_until": "Int64"})
+        yield self.SPAN(*key, last, None, n, "silent")
 
     def close(self) -> None:
         pass
@@ -104,7 +100,7 @@ def stream_device_outages(spark: SparkSession, data_dir: str, silence: int = SIL
     m = words.message_stream(spark, data_dir, topics, bootstrap_servers).where(F.col("msg_key").isNotNull())
     once = state.first_deliveries(m.select(*words.MESSAGE_KEY, "ts", F.col("msg_key").alias("device")), words.MESSAGE_KEY)
     runs = activity_runs(state.with_clock(once, "ts"), silence * 1_000_000)
-    spans = state.keyed_state(runs, ["device"], Outages(silence * 1_000_000), f"device string, {Outages.RESULT}")
+    spans = state.keyed_state(runs, ["device"], Outages(silence * 1_000_000), f"device string, {Outages.RESULT}", by_row=True)
     found = words.run_update_query(spark, spans, ["device", "silent_from"], ["silent_until", "messages", "status"], run,
                                    output_mode="append")
     # the last message of all is that of the device heard from last

@@ -44,9 +44,16 @@ def first_deliveries(stream: DataFrame, key: Sequence[str], horizon: str | None
     return arrived.dropDuplicatesWithinWatermark(list(key)).drop("_arrived")
 
 
-def keyed_state(stream: DataFrame, keys: Sequence[str | Column], processor: StatefulProcessor, schema: StructType | str) -> DataFrame:
-    """Rows that ``processor`` returns for the new rows and the expired timers of each key."""
-    return stream.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", "EventTime")
+def keyed_state(stream: DataFrame, keys: Sequence[str | Column], processor: StatefulProcessor, schema: StructType | str,
+                by_row: bool = False) -> DataFrame:
+    """Rows that ``processor`` returns for the new rows and the expired timers of each key.
+
+    A processor takes and returns pandas frames, or single rows if ``by_row``: for many keys
+    with few rows each, building a frame per key costs far more than the work on it.
+    """
+    grouped = stream.groupBy(*keys)
+    transform = grouped.transformWithState if by_row else grouped.transformWithStateInPandas
+    return transform(processor, schema, "Append", "EventTime")
 
 
 def partial_sums(stream: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

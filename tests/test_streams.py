@@ -139,6 +139,19 @@ def test_device_outages_follow_late_messages(spark, tmp_dir):
     assert outages(run) == expected and outages() == expected
 
 
+def test_device_outages_keep_exact_times_and_odd_devices(spark, tmp_dir):
+    from loglens.streaming import devices
+
+    late = dt.datetime(2300, 1, 1, 0, 0, 0, 1)  # made-up messages, some beyond what a float holds to the microsecond
+    hours = lambda h: late + dt.timedelta(hours=h)
+    rows = [(1, late, "a"), (2, hours(2), "a"), (3, hours(5), "a"), (3, hours(5), "a"), (4, hours(5), "a"), (5, late, ""), (6, late, None),
+            (7, hours(9), "b")]
+    spark.createDataFrame([("event_bodies", 0, o, t, d, None) for o, t, d in rows], MESSAGES).write.parquet(
+        os.path.join(tmp_dir, "topic_messages.parquet"))
+    found = {tuple(r) for r in devices.stream_device_outages(spark, tmp_dir).collect()}
+    assert found == {("a", hours(2), hours(5), 2), ("a", hours(5), None, 2), ("", late, None, 1)}
+
+
 def test_redeliveries_within_a_horizon(spark, tmp_dir):
     data, run = os.path.join(tmp_dir, "data"), os.path.join(tmp_dir, "run")
     for offsets in [(1, 2, 2), (2, 3), (1, 4)]:  # made-up messages for the test
